@@ -9,22 +9,53 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewise.config import monthly_run, monthly_runs
-from wagewise.plans import kpi
+from wagewise.plans import analytics, kpi, loading, publishing, quality, reports, salary_model, scoring
 from wagewise.plans import score_history as sh
 from wagewise.session import job_dir
 from wagewise.sources.tables import Tables
 
 # The batch's schedule: twelve monthly runs of 2024; run 12 is the latest.
 LATEST_RUN = 12
+# Activity span of the extracts; value dates outside it are invalid.
+SPAN = loading.TXN_SPAN
+# "The last six months of the data" for dormancy.
+RECENT = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 
 
 def _runs():
     return monthly_runs(LATEST_RUN)
 
 
+def _window():
+    run = monthly_run(LATEST_RUN)
+    return run.start, run.end
+
+
+def _loaded_txn(t: Tables) -> DataFrame:
+    return loading.load_transactions(t.txn_base)[0]
+
+
+def _current_accounts(t: Tables) -> DataFrame:
+    return loading.load_accounts(t.account_master)
+
+
+def _loaded_balances(t: Tables) -> DataFrame:
+    return loading.load_balances(t.balance_summary)[0]
+
+
+def _write_result(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a result table below the shared folder and return it read back."""
+    path = f"{job_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- KPI ----------------------------------------------------------------------
 
 def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,3 +176,278 @@ def score_history_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: accounts inserted into, rescored in and evicted from the history."""
     runs = _runs()
     return sh.score_history_churn(sh.score_history_versions(Tables(spark, base_dir).credit_score, runs), runs)
+
+
+# --- loading ------------------------------------------------------------------
+
+def load_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deduplicated, validated transactions, stored by month; quarantine beside them."""
+    loaded, _ = loading.write_transactions(Tables(spark, base_dir).txn_base, job_dir(spark, "load_transactions"))
+    return loading.read_loaded_transactions(spark, loaded)
+
+
+def load_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-state account table merged from the extract."""
+    path = loading.write_accounts(spark, Tables(spark, base_dir).account_master, job_dir(spark, "load_accounts"))
+    return spark.read.parquet(path).select(*loading.ACCOUNT_COLUMNS)
+
+
+def load_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One balance per account and date, stored by month; NULL/conflicting readings quarantined."""
+    loaded, _ = loading.write_balances(Tables(spark, base_dir).balance_summary, job_dir(spark, "load_balances"))
+    return spark.read.parquet(loaded).select("account_number", "tran_date", "balance")
+
+
+def load_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan book with normalised text and a known-customer mark."""
+    t = Tables(spark, base_dir)
+    return spark.read.parquet(loading.write_loans(t.loan_facts, t.account_master, job_dir(spark, "load_loans")))
+
+
+# --- quality ------------------------------------------------------------------
+
+def profile_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profile of the raw transaction extract, stored as a validation result."""
+    return _write_result(spark, quality.profile_columns(Tables(spark, base_dir).txn_base), "profile_transactions")
+
+
+def validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return _write_result(spark, quality.validate_transactions(t.txn_base, t.account_master, SPAN),
+                         "validate_transactions")
+
+
+def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _write_result(spark, quality.validate_accounts(Tables(spark, base_dir).account_master),
+                         "validate_accounts")
+
+
+def validate_scoring_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return _write_result(spark, quality.validate_scoring_outputs(t.salary_metrics, t.score_fact, t.credit_score),
+                         "validate_scoring_outputs")
+
+
+def control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly reconciliation of the extract with the loaded table built from it."""
+    t = Tables(spark, base_dir)
+    loaded, _ = loading.write_transactions(t.txn_base, job_dir(spark, "control_totals_load"))
+    target = loading.read_loaded_transactions(spark, loaded)
+    return _write_result(spark, quality.control_totals(t.txn_base, target), "control_totals")
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.orphan_references(Tables(spark, base_dir))
+
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(Tables(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrivals(Tables(spark, base_dir).txn_base)
+
+
+def product_code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_code_variants(Tables(spark, base_dir).account_master)
+
+
+# --- analytics ----------------------------------------------------------------
+
+def monthly_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.monthly_activity_counts(t.txn_base, t.balance_summary)
+
+
+def customer_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.customer_exposure(t.account_master, t.loan_facts)
+
+
+def account_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.account_score_trend(Tables(spark, base_dir).credit_score)
+
+
+def score_band_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.score_band_migration(Tables(spark, base_dir).credit_score, [r.run_seq for r in _runs()])
+
+
+def balance_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.balance_window_stats(_loaded_balances(Tables(spark, base_dir)), *_window())
+
+
+def salary_income_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.salary_income_monthly(_loaded_txn(Tables(spark, base_dir)))
+
+
+def top_accounts_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_accounts_by_volume(Tables(spark, base_dir).txn_base, 100)
+
+
+def txn_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.txn_amount_quantiles(Tables(spark, base_dir).txn_base)
+
+
+def approx_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_distinct_accounts_daily(Tables(spark, base_dir).txn_base)
+
+
+def salary_quantiles_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.salary_quantiles_per_run(Tables(spark, base_dir).credit_score)
+
+
+def audit_sample_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.audit_sample(Tables(spark, base_dir).txn_base, 0.01)
+
+
+def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.dormant_accounts(_current_accounts(t), t.txn_base, *RECENT)
+
+
+def loan_portfolio_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.loan_portfolio_by_status(Tables(spark, base_dir).loan_facts)
+
+
+def account_profile_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.account_profile_latest(_current_accounts(t), _loaded_balances(t), t.loan_facts, t.credit_score)
+
+
+def branch_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.branch_portfolio(_current_accounts(t), t.credit_score, LATEST_RUN)
+
+
+def scoring_funnel_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.scoring_funnel(t.salary_metrics, t.score_fact, t.credit_score)
+
+
+def account_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned account status history (type 2), stored as a table."""
+    hist = analytics.merge_status_history(Tables(spark, base_dir).account_master)
+    return _write_result(spark, hist, "account_status_history").select(*analytics.STATUS_HISTORY_COLUMNS)
+
+
+# --- scoring stages -------------------------------------------------------------
+
+def _detected(spark: SparkSession, t: Tables) -> DataFrame:
+    """Detected salary credits, written once for the later stages and read back."""
+    return _write_result(spark, scoring.detect_salary(_loaded_txn(t)), "detect_salary")
+
+
+def detect_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _detected(spark, Tables(spark, base_dir))
+
+
+def filter_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return scoring.filter_accounts(_current_accounts(t), _detected(spark, t), *_window())
+
+
+def build_salary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.build_salary_metrics(_detected(spark, Tables(spark, base_dir)), *_window())
+
+
+def _score_fact(spark: SparkSession, t: Tables, detected: DataFrame) -> DataFrame:
+    start, end = _window()
+    eligible = scoring.filter_accounts(_current_accounts(t), detected, start, end)
+    metrics = scoring.build_salary_metrics(detected, start, end)
+    return scoring.build_score_fact(eligible, metrics, _loaded_balances(t), t.loan_facts, start, end)
+
+
+def build_score_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return _score_fact(spark, t, _detected(spark, t))
+
+
+def assign_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return scoring.assign_segments(_score_fact(spark, t, _detected(spark, t)))
+
+
+def score_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the latest run's eligible accounts, written as the run's score table."""
+    t = Tables(spark, base_dir)
+    detected = _detected(spark, t)
+    scores = scoring.score_accounts(_score_fact(spark, t, detected), detected, *_window())
+    return _write_result(spark, scores, "score_accounts")
+
+
+def monitor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run-over-run score movement, also exported as the monitoring CSV."""
+    from wagewise.sources.sinks import export_csv
+
+    result = scoring.monitor_scores(Tables(spark, base_dir).credit_score, LATEST_RUN, LATEST_RUN - 1)
+    stored = _write_result(spark, result, "monitor_scores")
+    export_csv(stored, f"{job_dir(spark, 'monitor_scores_export')}/monitor_scores.csv")
+    return stored
+
+
+def salary_flag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return scoring.salary_flag_agreement(_loaded_txn(t), _detected(spark, t))
+
+
+def learn_salary_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the payroll classifier, save it with held-out metrics, score every credit."""
+    t = Tables(spark, base_dir)
+    folder = job_dir(spark, "learn_salary_flag")
+    features = _write_result(spark, salary_model.credit_features(_loaded_txn(t)), "salary_features")
+    model, metrics = salary_model.train_salary_model(features)
+    salary_model.save_model(spark, model, metrics, folder)
+    return salary_model.score_credits(model, features)
+
+
+# --- reports --------------------------------------------------------------------
+
+def monitor_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One CSV extract per catalog row below a fresh folder; one status row each."""
+    t = Tables(spark, base_dir)
+    return reports.export_monitor_tables(spark, t.monitor_tables, base_dir, job_dir(spark, "monitor_result"))
+
+
+def distribution_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.distribution_manifest(t.report_users, t.user_group, t.group_table, t.monitor_tables)
+
+
+def report_and_route_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every extract (statuses stored), then build the delivery manifest."""
+    t = Tables(spark, base_dir)
+    folder = job_dir(spark, "report_and_route_run")
+    status = reports.export_monitor_tables(spark, t.monitor_tables, base_dir, f"{folder}/monitor_result")
+    status.write.mode("overwrite").parquet(f"{folder}/export_status")
+    return reports.distribution_manifest(t.report_users, t.user_group, t.group_table, t.monitor_tables)
+
+
+def group_routing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return reports.group_routing_audit(t.report_users, t.user_group, t.group_table, t.monitor_tables)
+
+
+# --- publishing -------------------------------------------------------------------
+
+def archive_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the latest run's stage tables immutably; one row count per table."""
+    layout = publishing.Layout(job_dir(spark, "publishing"))
+    return publishing.archive_run(spark, Tables(spark, base_dir), LATEST_RUN, layout)
+
+
+def publish_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the latest run if released; the app layer's rows (empty when not released)."""
+    t = Tables(spark, base_dir)
+    layout = publishing.Layout(job_dir(spark, "publishing"))
+    run = monthly_run(LATEST_RUN)
+    publishing.publish_scores(spark, t, run.run_seq, run.run_ts, layout)
+    return publishing.read_layer(spark, layout, "app", "credit_score", t.credit_score.schema)
+
+
+def backup_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the latest run to the app layer, then back the layer up under its run date."""
+    t = Tables(spark, base_dir)
+    layout = publishing.Layout(job_dir(spark, "publishing"))
+    run = monthly_run(LATEST_RUN)
+    publishing.publish_run(spark, t, run.run_seq, run.run_ts, layout)
+    return publishing.backup_layer(spark, layout, "app", run.run_ts.date())

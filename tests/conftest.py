@@ -61,9 +61,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
@@ -73,16 +71,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) and not math.isnan(v) else v for v in row))
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got: list[tuple], expected: list[tuple]) -> None:
+    assert len(got) == len(expected)
+    for i, (g, e) in enumerate(zip(got, expected)):
+        assert _same(g, e), f"row {i}: {g} != {e}"
 
 
 def assert_matches_sql(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The Spark result equals the DuckDB result as a multiset, columns by name."""
     res = con.execute(sql)
     names = [d[0] for d in res.description]
-    expected = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=repr)
+    expected = sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=_sort_key)
     assert df.columns == names, (df.columns, names)
-    got = rows_of(df)
-    assert len(got) == len(expected)
-    assert got == expected
+    assert_same_rows(rows_of(df), expected)

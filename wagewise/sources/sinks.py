@@ -106,9 +106,14 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an extract written by :func:`export_csv` back with ``schema``."""
+    """Read an extract written by :func:`export_csv` back with ``schema``.
+
+    An unquoted empty field is NULL and a quoted empty field ("") is an
+    empty string: the NULL marker is set to a character that cannot occur
+    in the file, so only truly empty fields map to NULL.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"')
+            .option("escape", '"').option("nullValue", "\u0000").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -100,3 +100,18 @@ def test_kpi_history_fold_is_idempotent(spark, sf0001, tmp_path):
     again = rows_of(kpi.fold_kpi_history(spark, log, runs, str(tmp_path)))
     assert first == again
     assert {r[0] for r in first} >= {"run_date", "active_accounts"}
+
+
+def test_kpi_backfill_equals_fold(spark, sf0001, tmp_path):
+    from wagewise.config import monthly_runs
+    from wagewise.operators.versions import version_path
+    from wagewise.sources.tables import Tables
+
+    runs = monthly_runs(12)
+    log = kpi.kpi_log(spark, Tables(spark, sf0001), runs)
+    kpi.fold_kpi_history(spark, log, runs, str(tmp_path / "a"), backfill=True)
+    kpi.fold_kpi_history(spark, log, runs, str(tmp_path / "b"), backfill=False)
+    for r in runs:
+        a = spark.read.parquet(version_path(str(tmp_path / "a" / "kpi_history"), r.run_seq))
+        b = spark.read.parquet(version_path(str(tmp_path / "b" / "kpi_history"), r.run_seq))
+        assert rows_of(a.select(*b.columns)) == rows_of(b)

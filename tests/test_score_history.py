@@ -112,3 +112,15 @@ def test_churn_identity(spark, sf001):
     for r in jobs.score_history_churn(spark, sf001).orderBy("run_seq").collect():
         assert r.size == prev + r.inserted - r.evicted
         prev = r.size
+
+
+def test_backfilled_history_then_incremental_run(spark, sf0001, tmp_path):
+    """A history built by backfill accepts later runs one at a time, like the fold."""
+    from wagewise.sources.tables import Tables
+
+    cs = Tables(spark, sf0001).credit_score
+    runs = monthly_runs(12)
+    sh.fold_score_history(spark, cs, runs[:8], str(tmp_path / "a"))
+    a = sh.fold_score_history(spark, cs, runs, str(tmp_path / "a"))
+    b = sh.fold_score_history(spark, cs, runs, str(tmp_path / "b"), backfill=False)
+    assert_same_rows(rows_of(a), rows_of(b))

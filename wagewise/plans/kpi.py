@@ -61,12 +61,19 @@ def raw_metrics(account_master: DataFrame, txn_base: DataFrame, balance_summary:
                 loan_facts: DataFrame, runs: list[RunSpec]) -> DataFrame:
     """Raw-table metrics, identical in every run except the windowed counts.
 
-    * accounts_in_master / active_accounts: one aggregation per account.
-    * accounts_in_transactions / salary_accounts_with_loan /
-      transactions_in_window: one aggregation per account of txn_base,
-      with one conditional count per run window.
-    * accounts_in_balances / balances_in_window: the same for balances.
-    * customers_with_loan: distinct non-NULL customer codes of the loan book.
+    Four aggregations, each ending in one row:
+
+    * accounts: account_master reduced per account (active? owner has a
+      loan?), then counted;
+    * transactions: txn_base reduced per account (salary credit? rows in
+      each run's window?), joined to the per-account flags and counted, so
+      distinct counts, the salary-with-loan count and the window counts
+      share one scan and one shuffle;
+    * balances: the same per-account reduction for balance_summary;
+    * loan customers: distinct non-NULL customer codes.
+
+    Every per-account reduction combines rows on the map side first, so the
+    payroll pool account's many rows never gather on one task.
     """
     loan_customers = (loan_facts.where(F.col("customer_code").isNotNull())
                       .select("customer_code").distinct())
@@ -83,43 +90,39 @@ def raw_metrics(account_master: DataFrame, txn_base: DataFrame, balance_summary:
             *[F.count_if(window_predicate("tran_date", r.start, r.end)).alias(win_cols[r.run_seq])
               for r in runs])
 
-    txn = per_account(txn_base, [F.max(F.col("is_salary") == 1).alias("salary")])
-    bal = per_account(balance_summary, [])
-
-    def window_counts(df: DataFrame, name: str) -> DataFrame:
-        sums = df.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in win_cols.values()])
-        stacked = sums.select(F.explode(F.array(*[
-            F.struct(F.lit(k).alias("run_seq"), F.col(c).alias("n")) for k, c in win_cols.items()
-        ])).alias("s"))
-        return stacked.select(F.col("s.run_seq").alias("run_seq"),
-                              F.lit(name).alias("description"),
-                              F.lit(None).cast("string").alias("label"),
-                              count_text("s.n").alias("value"))
-
-    salary_with_loan = (txn.where(F.col("salary"))
-                        .join(accounts.where(F.col("loan_customer")), "account_number", "left_semi")
-                        .agg(F.count(F.lit(1)).alias("salary_accounts_with_loan")))
-    single = {
-        "accounts_in_master": accounts.agg(F.count("account_number").alias("v")),
-        "active_accounts": accounts.agg(F.count_if(F.col("active")).alias("v")),
-        "accounts_in_transactions": txn.agg(F.count("account_number").alias("v")),
-        "accounts_in_balances": bal.agg(F.count("account_number").alias("v")),
-        "customers_with_loan": loan_customers.agg(F.count(F.lit(1)).alias("v")),
-        "salary_accounts_with_loan": salary_with_loan.select(F.col("salary_accounts_with_loan").alias("v")),
-    }
-    parts = [
-        _explode_runs(df.select(F.lit(name).alias("description"),
-                                F.lit(None).cast("string").alias("label"),
-                                count_text("v").alias("value")), runs)
-        .select("run_seq", "description", "label", "value")
-        for name, df in single.items()
-    ]
-    parts.append(window_counts(txn, "transactions_in_window"))
-    parts.append(window_counts(bal, "balances_in_window"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def window_sums():
+        return [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in win_cols.values()]
+
+    txn = (per_account(txn_base, [F.max(F.col("is_salary") == 1).alias("salary")])
+           .join(accounts.select("account_number", "loan_customer"), "account_number", "left")
+           .agg(F.count("account_number").alias("accounts_in_transactions"),
+                F.count_if(F.col("account_number").isNotNull() & F.col("salary") & F.col("loan_customer"))
+                .alias("salary_accounts_with_loan"),
+                *window_sums()))
+    bal = (per_account(balance_summary, [])
+           .agg(F.count("account_number").alias("accounts_in_balances"), *window_sums()))
+    acct = accounts.agg(F.count("account_number").alias("accounts_in_master"),
+                        F.count_if(F.col("active")).alias("active_accounts"))
+    loans = loan_customers.agg(F.count(F.lit(1)).alias("customers_with_loan"))
+
+    def rows(df: DataFrame, names: list[str], windowed: str | None) -> DataFrame:
+        """One aggregate row -> (run_seq, description, label, value) rows for every run."""
+        items = [F.struct(F.lit(None).cast("int").alias("run_seq"), F.lit(n).alias("description"),
+                          F.col(n).cast("bigint").alias("n")) for n in names]
+        if windowed:
+            items += [F.struct(F.lit(k).alias("run_seq"), F.lit(windowed).alias("description"),
+                               F.col(c).cast("bigint").alias("n")) for k, c in win_cols.items()]
+        out = df.select(F.explode(F.array(*items)).alias("m")).select("m.*")
+        fixed = _explode_runs(out.where(F.col("run_seq").isNull()).drop("run_seq"), runs)
+        return (fixed.unionByName(out.where(F.col("run_seq").isNotNull()))
+                .select("run_seq", "description", F.lit(None).cast("string").alias("label"),
+                        count_text("n").alias("value")))
+
+    return (rows(acct, ["accounts_in_master", "active_accounts"], None)
+            .unionByName(rows(txn, ["accounts_in_transactions", "salary_accounts_with_loan"],
+                              "transactions_in_window"))
+            .unionByName(rows(bal, ["accounts_in_balances"], "balances_in_window"))
+            .unionByName(rows(loans, ["customers_with_loan"], None)))
 
 
 def stage_metrics(spark: SparkSession, salary_metrics: DataFrame, score_fact: DataFrame,
@@ -197,8 +200,12 @@ def kpi_report(spark: SparkSession, tables, run: RunSpec, cap: int = LIMIT_CAP,
 
 
 def write_kpi_current(report: DataFrame, path: str) -> None:
-    """Overwrite the current KPI table with this run's report."""
-    report.write.mode("overwrite").parquet(path)
+    """Overwrite the current KPI table with this run's report.
+
+    The report holds one row per metric and product label, whatever the
+    data size, so it is written as a single file.
+    """
+    report.coalesce(1).write.mode("overwrite").parquet(path)
 
 
 # --- history --------------------------------------------------------------
@@ -244,27 +251,58 @@ def empty_kpi_history(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], KPI_HISTORY_SCHEMA)
 
 
-def fold_kpi_history(spark: SparkSession, log: DataFrame, runs: list[RunSpec], state_dir: str) -> DataFrame:
+def kpi_history_versions(log: DataFrame, runs: list[RunSpec], depth: int = KPI_DEPTH) -> DataFrame:
+    """Every KPI history version in one pass, tagged with run_seq.
+
+    A metric value of run index i fans out to versions i .. i+depth-1 at
+    slot (version - i); one aggregation per (metric, version) pivots the
+    slots. A row exists when any slot is non-NULL, which is exactly when
+    the run-by-run fold keeps it: an evicted row had only NULL slots, so
+    re-inserting it later loses nothing.
+    """
+    idx_of = F.create_map(*[x for i, r in enumerate(runs) for x in (F.lit(r.run_seq), F.lit(i))])
+    seq_of = F.array(*[F.lit(r.run_seq) for r in runs])
+    fanned = (log.where(F.col("run_seq").isin([r.run_seq for r in runs]))
+              .select("description", "label", "value", idx_of[F.col("run_seq")].alias("idx"))
+              .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))))
+              .withColumn("v", F.col("idx") + F.col("slot"))
+              .where(F.col("v") <= len(runs) - 1))
+    slots = (fanned.groupBy("description", "label", "v")
+             .agg(*[F.max(F.when(F.col("slot") == s, F.col("value"))).alias(KPI_SLOTS[s]) for s in range(depth)]))
+    return (slots.dropna(how="all", subset=list(KPI_SLOTS))
+            .select(seq_of[F.col("v")].alias("run_seq"), "description", "label", *KPI_SLOTS,
+                    _difference("this_run", "last1_run").alias("diff_this_last1"),
+                    _difference("last1_run", "last2_run").alias("diff_last1_last2")))
+
+
+def fold_kpi_history(spark: SparkSession, log: DataFrame, runs: list[RunSpec], state_dir: str,
+                     backfill: bool = True) -> DataFrame:
     """Apply runs in order, one immutable history version per run.
 
     Version k is always computed from the version before it and is written
     to its own folder; a run whose version is complete is skipped, so a
-    retry or a repeated run changes nothing.
+    retry or a repeated run changes nothing. A history without versions is
+    built by the one-pass backfill, which writes every version in one job.
     """
-    from wagewise.operators.versions import version_path
-    from wagewise.sources.sinks import write_version
+    from wagewise.operators.versions import complete_versions, version_path, write_backfill
 
     root = f"{state_dir.rstrip('/')}/kpi_history"
-    # Materialise the per-run reports once; each fold step then reads a
-    # small table instead of recomputing every report from the raw tables.
-    log_path = f"{state_dir.rstrip('/')}/kpi_log"
-    write_version(log, log_path)
-    log = spark.read.parquet(log_path)
+    done = set(complete_versions(spark, root))
+    if backfill and len(runs) > 1 and not done:
+        done = set(write_backfill(kpi_history_versions(log, runs), root))
+    pending = [r for r in runs if r.run_seq not in done]
+    if pending:
+        # Materialise the per-run reports once; each fold step then reads a
+        # small table instead of recomputing every report from the raw tables.
+        log_path = f"{state_dir.rstrip('/')}/kpi_log"
+        log.write.mode("overwrite").parquet(log_path)
+        log = spark.read.parquet(log_path)
     prev = None
     for run in runs:
         path = version_path(root, run.run_seq)
-        base = spark.read.parquet(prev) if prev else empty_kpi_history(spark)
-        report = log.where(F.col("run_seq") == run.run_seq).select("description", "label", "value")
-        write_version(roll_kpi_history(base, report), path)
+        if run.run_seq not in done:
+            base = spark.read.parquet(prev) if prev else empty_kpi_history(spark)
+            report = log.where(F.col("run_seq") == run.run_seq).select("description", "label", "value")
+            roll_kpi_history(base, report).write.mode("overwrite").parquet(path)
         prev = path
     return spark.read.parquet(prev) if prev else empty_kpi_history(spark)

@@ -96,9 +96,11 @@ def apply_score_run(spark: SparkSession, credit_score: DataFrame, run: RunSpec,
     from wagewise.operators.versions import latest_version, version_path
     from wagewise.sources.sinks import is_complete, write_version
 
+    from wagewise.operators.versions import complete_versions
+
     root = history_root(state_dir)
     path = version_path(root, run.run_seq)
-    if is_complete(spark, path):
+    if is_complete(spark, path) or run.run_seq in complete_versions(spark, root):
         return False
     prev = latest_version(spark, root, below=run.run_seq)
     base = spark.read.parquet(version_path(root, prev)) if prev is not None else empty_history(spark)
@@ -119,13 +121,35 @@ def read_history(spark: SparkSession, state_dir: str, run_seq: int | None = None
 
 
 def fold_score_history(spark: SparkSession, credit_score: DataFrame, runs: list[RunSpec],
-                       state_dir: str, cap: int = LIMIT_CAP) -> DataFrame:
-    """Apply ``runs`` in order and return the last version."""
+                       state_dir: str, cap: int = LIMIT_CAP, backfill: bool = True) -> DataFrame:
+    """Apply ``runs`` in order and return the last version.
+
+    A history without any version yet is built by the one-pass backfill,
+    which writes every version in a single job (each run's keys are checked
+    first); later runs are applied one at a time on top of the latest
+    version. Both routes give the same versions.
+    """
+    from wagewise.operators.versions import complete_versions, write_backfill
+
+    root = history_root(state_dir)
+    if backfill and len(runs) > 1 and not complete_versions(spark, root):
+        check_runs_keys(credit_score.where(F.col("run_seq").isin([r.run_seq for r in runs])))
+        write_backfill(score_history_versions(credit_score, runs, cap), root)
     for run in runs:
         apply_score_run(spark, credit_score, run, state_dir, cap)
     return read_history(spark, state_dir, runs[-1].run_seq if runs else None)
 
 
+def check_runs_keys(scores: DataFrame) -> None:
+    """Reject any run holding a NULL or repeated account_number, all runs in one pass."""
+    bad = (scores.groupBy("run_seq", "account_number").agg(F.count(F.lit(1)).alias("n"))
+           .agg(F.count_if(F.col("account_number").isNull()).alias("null_keys"),
+                F.count_if(F.col("n") > 1).alias("repeated_keys"))
+           .collect()[0])
+    if bad["null_keys"] or bad["repeated_keys"]:
+        raise RunKeyError(f"runs hold {bad['null_keys']} NULL and {bad['repeated_keys']} repeated accounts")
+
+
 # --- one-pass backfill ------------------------------------------------------
 
 def score_history_versions(credit_score: DataFrame, runs: list[RunSpec], cap: int = LIMIT_CAP,

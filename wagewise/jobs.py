@@ -912,3 +912,12 @@ SELECT account_number, date_trunc('month', tran_date)::DATE AS month, count(*) A
 FROM kept WHERE account_number IS NOT NULL AND tran_date IS NOT NULL GROUP BY 1, 2
 """
 
+
+
+def kpi_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of the three-run KPI history, one per run, stored by run_seq."""
+    runs = _runs()
+    path = f"{job_dir(spark, 'kpi_history_versions')}/versions"
+    versions = kpi.kpi_history_versions(kpi.kpi_log(spark, Tables(spark, base_dir), runs), runs)
+    versions.write.mode("overwrite").partitionBy("run_seq").parquet(path)
+    return spark.read.parquet(path).select("run_seq", *[f.name for f in kpi.KPI_HISTORY_SCHEMA.fields])

@@ -105,16 +105,21 @@ def raw_metrics(account_master: DataFrame, txn_base: DataFrame, balance_summary:
                         F.count_if(F.col("active")).alias("active_accounts"))
     loans = loan_customers.agg(F.count(F.lit(1)).alias("customers_with_loan"))
 
+    all_runs = F.array(*[F.lit(r.run_seq) for r in runs])
+
     def rows(df: DataFrame, names: list[str], windowed: str | None) -> DataFrame:
-        """One aggregate row -> (run_seq, description, label, value) rows for every run."""
-        items = [F.struct(F.lit(None).cast("int").alias("run_seq"), F.lit(n).alias("description"),
+        """One aggregate row -> (run_seq, description, label, value) rows for every run.
+
+        Run-independent metrics carry every run_seq, windowed ones their own;
+        a single explode keeps the aggregate a single branch of the plan.
+        """
+        items = [F.struct(all_runs.alias("runs"), F.lit(n).alias("description"),
                           F.col(n).cast("bigint").alias("n")) for n in names]
         if windowed:
-            items += [F.struct(F.lit(k).alias("run_seq"), F.lit(windowed).alias("description"),
+            items += [F.struct(F.array(F.lit(k)).alias("runs"), F.lit(windowed).alias("description"),
                                F.col(c).cast("bigint").alias("n")) for k, c in win_cols.items()]
-        out = df.select(F.explode(F.array(*items)).alias("m")).select("m.*")
-        fixed = _explode_runs(out.where(F.col("run_seq").isNull()).drop("run_seq"), runs)
-        return (fixed.unionByName(out.where(F.col("run_seq").isNotNull()))
+        return (df.select(F.explode(F.array(*items)).alias("m"))
+                .select(F.explode("m.runs").alias("run_seq"), "m.description", "m.n")
                 .select("run_seq", "description", F.lit(None).cast("string").alias("label"),
                         count_text("n").alias("value")))
 

@@ -7,6 +7,9 @@ from wagewise import jobs
 
 CASES = [
     ("kpi_report", jobs.LATEST_KPI_REPORT_SQL),
+    ("kpi_run_log", jobs.KPI_RUN_LOG_SQL),
+    ("kpi_history", jobs.KPI_HISTORY_SQL),
+    ("score_history", jobs.SCORE_HISTORY_SQL),
     ("disbursement_by_threshold_per_run", jobs.DISBURSEMENT_BY_THRESHOLD_SQL),
     ("eligible_by_product_per_run", jobs.ELIGIBLE_BY_PRODUCT_SQL),
     ("load_transactions", jobs.LOAD_TRANSACTIONS_SQL),

@@ -531,7 +531,6 @@ SELECT loan_id, l.customer_code, upper(trim(product)) AS product, sanction_date,
        outstanding_amount, upper(trim(status)) AS status, o.customer_code IS NOT NULL AS known_customer
 FROM l LEFT JOIN owners o ON l.customer_code = o.customer_code
 """
-TXN_STREAM_INGEST_SQL = f"WITH {_KEPT_TXN_CTE} SELECT * FROM kept"
 
 
 def _profile_sql(col: str, render: str) -> str:
@@ -889,7 +888,6 @@ PUBLISH_SCORES_SQL = """
 SELECT * FROM credit_score WHERE run_seq = 12 AND EXISTS (
   SELECT 1 FROM check_signal WHERE module = 'scoring' AND task = 'publish' AND flag = 1)
 """
-RETAIN_PREVIOUS_SQL = "SELECT * FROM credit_score WHERE run_seq = 11"
 ARCHIVE_RUN_SQL = """
 SELECT 'salary_metrics' AS table_name, 12 AS run_seq, count(*) AS row_count FROM salary_metrics WHERE run_seq = 12
 UNION ALL SELECT 'score_fact', 12, count(*) FROM score_fact WHERE run_seq = 12
@@ -899,18 +897,6 @@ BACKUP_LAYER_SQL = """
 SELECT 'credit_score' AS table_name, 'credit_score_20250101' AS backup_name, count(*) AS row_count
 FROM credit_score WHERE run_seq = 12
 """
-STREAM_BALANCE_LATEST_SQL = """
-WITH r AS (SELECT * FROM balance_summary WHERE balance IS NOT NULL),
-     l AS (SELECT account_number, max(tran_date) AS last_date, count(*) AS readings FROM r GROUP BY 1)
-SELECT l.account_number, l.last_date, max(r.balance) AS balance, any_value(l.readings) AS readings
-FROM l JOIN r ON r.account_number = l.account_number AND r.tran_date = l.last_date GROUP BY 1, 2
-"""
-STREAM_MONTHLY_TXN_TOTALS_SQL = f"""WITH {_KEPT_TXN_CTE}
-SELECT account_number, date_trunc('month', tran_date)::DATE AS month, count(*) AS txns,
-       sum(amount) FILTER (WHERE upper(trim(dr_cr)) IN ('C', 'CR'))::DECIMAL(28,2) AS credit_amount,
-       sum(amount) FILTER (WHERE upper(trim(dr_cr)) IN ('D', 'DR'))::DECIMAL(28,2) AS debit_amount
-FROM kept WHERE account_number IS NOT NULL AND tran_date IS NOT NULL GROUP BY 1, 2
-"""
 
 
 
@@ -921,3 +907,108 @@ def kpi_history_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     versions = kpi.kpi_history_versions(kpi.kpi_log(spark, Tables(spark, base_dir), runs), runs)
     versions.write.mode("overwrite").partitionBy("run_seq").parquet(path)
     return spark.read.parquet(path).select("run_seq", *[f.name for f in kpi.KPI_HISTORY_SCHEMA.fields])
+
+# The twelve monthly runs in DuckDB: run k ran at 08:00 on the first day of
+# month k+1 of 2024 and analyses the 12 months ending with month k.
+_RUNS_CTE = """runs AS (
+  SELECT k::INT AS run_seq,
+         make_timestamp(2024 + k // 12, k % 12 + 1, 1, 8, 0, 0) AS run_ts,
+         (make_date(2024, k, 1) - INTERVAL 11 MONTH)::DATE AS s,
+         last_day(make_date(2024, k, 1)) AS e
+  FROM range(1, 13) t(k))"""
+_THRESHOLDS = (20, 30, 40, 50)
+_STAGE_SQL = "\n  UNION ALL ".join(
+    [f"SELECT r.run_seq, '{d}' AS d, (SELECT count(*) FROM {t} x WHERE x.run_seq = r.run_seq)::VARCHAR AS v FROM runs r"
+     for d, t in (("salary_accounts", "salary_metrics"), ("eligible_for_analysis", "score_fact"),
+                  ("eligible_for_loan", "cs"))]
+    + [f"SELECT r.run_seq, 'eligible_for_loan_cp_gt_{t}', (SELECT count(*) FROM cs x WHERE x.run_seq = r.run_seq "
+       f"AND x.cp > {t})::VARCHAR FROM runs r" for t in _THRESHOLDS]
+    + ["SELECT r.run_seq, 'max_disbursement', (SELECT sum(lim)::DECIMAL(28,2)::VARCHAR FROM cs x "
+       "WHERE x.run_seq = r.run_seq) FROM runs r"]
+    + [f"SELECT r.run_seq, 'max_disbursement_cp_gt_{t}', (SELECT sum(lim)::DECIMAL(28,2)::VARCHAR FROM cs x "
+       f"WHERE x.run_seq = r.run_seq AND x.cp > {t}) FROM runs r" for t in _THRESHOLDS])
+_KPI_LOG_CTES = f"""{_RUNS_CTE},
+lc AS (SELECT DISTINCT customer_code FROM loan_facts WHERE customer_code IS NOT NULL),
+cs AS (SELECT run_seq, confidence_percentage AS cp, {_LIMIT_SQL} AS lim FROM credit_score),
+raw AS (
+  SELECT 'accounts_in_master' AS d, count(DISTINCT account_number) AS n FROM account_master
+  UNION ALL SELECT 'accounts_in_transactions', count(DISTINCT account_number) FROM txn_base
+  UNION ALL SELECT 'accounts_in_balances', count(DISTINCT account_number) FROM balance_summary
+  UNION ALL SELECT 'customers_with_loan', count(*) FROM lc
+  UNION ALL SELECT 'active_accounts', count(DISTINCT account_number) FILTER (WHERE active_flag = 1) FROM account_master
+  UNION ALL SELECT 'salary_accounts_with_loan', count(DISTINCT t.account_number)
+         FROM txn_base t JOIN account_master a ON t.account_number = a.account_number
+         JOIN lc ON a.customer_code = lc.customer_code WHERE t.is_salary = 1),
+win AS (
+  SELECT r.run_seq, 'transactions_in_window' AS d,
+         (SELECT count(*) FROM txn_base t WHERE t.tran_date BETWEEN r.s AND r.e) AS n FROM runs r
+  UNION ALL SELECT r.run_seq, 'balances_in_window',
+         (SELECT count(*) FROM balance_summary b WHERE b.tran_date BETWEEN r.s AND r.e) FROM runs r),
+stage AS (
+  {_STAGE_SQL}),
+log AS (
+  SELECT run_seq, 'run_date' AS description, NULL::VARCHAR AS label, strftime(run_ts, '%Y-%m-%d %H:%M:%S') AS value
+  FROM runs
+  UNION ALL SELECT run_seq, 'analysis_date_range', NULL, strftime(s, '%Y-%m-%d') || '-to-' || strftime(e, '%Y-%m-%d')
+  FROM runs
+  UNION ALL SELECT r.run_seq, raw.d, NULL, raw.n::VARCHAR FROM runs r CROSS JOIN raw
+  UNION ALL SELECT run_seq, d, NULL, n::VARCHAR FROM win
+  UNION ALL SELECT run_seq, d, NULL, v FROM stage
+  UNION ALL SELECT run_seq, 'eligible_by_product', product, count(*)::VARCHAR FROM score_fact
+  WHERE run_seq BETWEEN 1 AND 12 GROUP BY run_seq, product)"""
+
+KPI_RUN_LOG_SQL = f"WITH {_KPI_LOG_CTES} SELECT run_seq, description, label, value FROM log"
+
+
+def _kpi_diff_sql(newer: str, older: str) -> str:
+    return (f"CASE WHEN description = 'run_date' THEN date_diff('day', try_cast({older} AS TIMESTAMP)::DATE, "
+            f"try_cast({newer} AS TIMESTAMP)::DATE)::DECIMAL(29,2) "
+            f"WHEN description = 'analysis_date_range' THEN NULL "
+            f"ELSE (try_cast({newer} AS DECIMAL(28,2)) - try_cast({older} AS DECIMAL(28,2)))::DECIMAL(29,2) END")
+
+
+KPI_HISTORY_SQL = f"""WITH {_KPI_LOG_CTES},
+keys AS (SELECT DISTINCT description, label FROM log WHERE run_seq IN (10, 11, 12)),
+h AS (SELECT k.description, k.label,
+        (SELECT value FROM log l WHERE l.run_seq = 12 AND l.description = k.description
+           AND l.label IS NOT DISTINCT FROM k.label) AS this_run,
+        (SELECT value FROM log l WHERE l.run_seq = 11 AND l.description = k.description
+           AND l.label IS NOT DISTINCT FROM k.label) AS last1_run,
+        (SELECT value FROM log l WHERE l.run_seq = 10 AND l.description = k.description
+           AND l.label IS NOT DISTINCT FROM k.label) AS last2_run
+      FROM keys k)
+SELECT description, label, this_run, last1_run, last2_run,
+       {_kpi_diff_sql("this_run", "last1_run")} AS diff_this_last1,
+       {_kpi_diff_sql("last1_run", "last2_run")} AS diff_last1_last2
+FROM h WHERE this_run IS NOT NULL OR last1_run IS NOT NULL OR last2_run IS NOT NULL
+"""
+
+_CP_SLOT_NAMES = ("cp_this", "cp_last1", "cp_last2", "cp_last3", "cp_last4")
+_LIMIT_SLOT_NAMES = ("limit_this", "limit_last1", "limit_last2", "limit_last3", "limit_last4")
+_DATE_SLOT_NAMES = ("this_run_date", "last1_run_date", "last2_run_date", "last3_run_date", "last4_run_date")
+# After run 12: slot i holds run 12 - i. A row exists while some cp or limit
+# of the last five runs is non-NULL; a run's date survives only if the row
+# existed after every run from that run to run 12.
+SCORE_HISTORY_SQL = f"""
+WITH s AS (SELECT account_number AS a, run_seq AS r, confidence_percentage AS cp, {_LIMIT_SQL} AS lim
+           FROM credit_score WHERE run_seq BETWEEN 1 AND 12),
+ex AS (SELECT DISTINCT s.a, j.j FROM s JOIN range(1, 13) j(j) ON s.r BETWEEN j.j - 4 AND j.j
+       WHERE s.cp IS NOT NULL OR s.lim IS NOT NULL),
+acc AS (SELECT a FROM ex WHERE j = 12),
+slots AS (
+  SELECT acc.a AS account_number,
+         {", ".join(f"max(s.cp) FILTER (WHERE s.r = {12 - i}) AS {c}" for i, c in enumerate(_CP_SLOT_NAMES))},
+         {", ".join(f"max(s.lim) FILTER (WHERE s.r = {12 - i}) AS {c}" for i, c in enumerate(_LIMIT_SLOT_NAMES))},
+         {", ".join(
+             f"CASE WHEN count(s.r) FILTER (WHERE s.r = {12 - i}) > 0 AND "
+             f"(SELECT count(*) FROM ex WHERE ex.a = acc.a AND ex.j BETWEEN {12 - i} AND 12) = {i + 1} "
+             f"THEN make_timestamp(2024 + {12 - i} // 12, {12 - i} % 12 + 1, 1, 8, 0, 0) END AS {c}"
+             for i, c in enumerate(_DATE_SLOT_NAMES))}
+  FROM acc LEFT JOIN s ON s.a = acc.a GROUP BY acc.a),
+n AS (SELECT *, {" + ".join(f"({c} IS NOT NULL)::INT" for c in _CP_SLOT_NAMES)} AS k FROM slots)
+SELECT account_number, {", ".join(_CP_SLOT_NAMES)}, {", ".join(_LIMIT_SLOT_NAMES)}, {", ".join(_DATE_SLOT_NAMES)},
+       CASE WHEN k > 0 THEN ({" + ".join(f"coalesce({c}::DOUBLE, 0)" for c in _CP_SLOT_NAMES)}) / k END AS avg_cp,
+       CASE WHEN k > 0 THEN ({" + ".join(f"coalesce({c}::DOUBLE, 0)" for c in _LIMIT_SLOT_NAMES)}) / k END
+         AS avg_limit
+FROM n
+"""

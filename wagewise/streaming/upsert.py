@@ -40,8 +40,14 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
         parts_batch = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if exists:
             current = spark.read.parquet(target)
-            touched = (current.select(*key, partition_col)
-                       .join(batch.select(*key).distinct(), key, "left_semi")
+            lookup = current.select(*key, partition_col)
+            if len(key) == 1:
+                # Files are sorted by key within each partition, so a range
+                # filter on the batch's key bounds lets Parquet statistics
+                # skip row groups that cannot hold any of the batch's keys.
+                lo, hi = batch.agg(F.min(key[0]), F.max(key[0])).collect()[0]
+                lookup = lookup.where(F.col(key[0]).between(lo, hi))
+            touched = (lookup.join(batch.select(*key).distinct(), key, "left_semi")
                        .select(partition_col).distinct().collect())
             parts = sorted({*parts_batch, *[r[0] for r in touched]}, key=lambda v: (v is None, v))
             old = current.where(F.col(partition_col).isin([p for p in parts if p is not None])
@@ -50,12 +56,12 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
         else:
             parts = parts_batch
             rows = batch
-        merged = resolve(rows)
+        merged = resolve(rows).sortWithinPartitions(partition_col, *key)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
         fs.write_text(spark, f"{stage}/_PARTITIONS",
                       "\n".join("" if p is None else str(p) for p in parts))
     staged = spark.read.parquet(stage)
-    _replace(staged, target, partition_col)
+    _replace(staged.sortWithinPartitions(partition_col, *key), target, partition_col)
     written = {str(r[0]) for r in staged.select(partition_col).distinct().collect()}
     listed = (fs.read_text(spark, f"{stage}/_PARTITIONS") or "").split("\n")
     emptied = [p for p in listed if p and p not in written]

@@ -29,6 +29,7 @@ CASES = [
     ("customer_exposure", jobs.CUSTOMER_EXPOSURE_SQL),
     ("account_score_trend", jobs.ACCOUNT_SCORE_TREND_SQL),
     ("score_band_migration", jobs.SCORE_BAND_MIGRATION_SQL),
+    ("segment_migration_per_run", jobs.SEGMENT_MIGRATION_PER_RUN_SQL),
     ("balance_window_stats", jobs.BALANCE_WINDOW_STATS_SQL),
     ("salary_income_monthly", jobs.SALARY_INCOME_MONTHLY_SQL),
     ("top_accounts_by_volume", jobs.TOP_ACCOUNTS_BY_VOLUME_SQL),

@@ -272,6 +272,11 @@ def score_band_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.score_band_migration(Tables(spark, base_dir).credit_score, [r.run_seq for r in _runs()])
 
 
+def segment_migration_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: eligible accounts moving between salary segments since the previous run."""
+    return analytics.segment_migration(Tables(spark, base_dir).score_fact, [r.run_seq for r in _runs()])
+
+
 def balance_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.balance_window_stats(_loaded_balances(Tables(spark, base_dir)), *_window())
 
@@ -717,6 +722,21 @@ LEFT JOIN b t ON t.account_number = p.account_number AND t.run_seq = p.k
 GROUP BY ALL
 """
 
+SEGMENT_MIGRATION_PER_RUN_SQL = """
+WITH b AS (SELECT account_number, run_seq,
+                  CASE WHEN avg_salary < 25000 THEN 'A' WHEN avg_salary < 50000 THEN 'B'
+                       WHEN avg_salary < 100000 THEN 'C' WHEN avg_salary IS NOT NULL THEN 'D' ELSE 'null' END AS band
+           FROM score_fact),
+     ks AS (SELECT range::INT AS k FROM range(2, 13)),
+     pairs AS (SELECT DISTINCT k, account_number FROM ks JOIN b ON b.run_seq IN (k - 1, k))
+SELECT p.k AS run_seq, coalesce(f.band, 'absent') AS from_band, coalesce(t.band, 'absent') AS to_band,
+       count(*) AS accounts
+FROM pairs p
+LEFT JOIN b f ON f.account_number = p.account_number AND f.run_seq = p.k - 1
+LEFT JOIN b t ON t.account_number = p.account_number AND t.run_seq = p.k
+GROUP BY ALL
+"""
+
 BALANCE_WINDOW_STATS_SQL = f"""
 WITH {_BALANCES_CTE}
 SELECT account_number, count(*) AS readings, avg(balance::DOUBLE) AS avg_balance, min(balance) AS min_balance,

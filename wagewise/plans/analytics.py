@@ -98,19 +98,21 @@ def account_score_trend(credit_score: DataFrame) -> DataFrame:
                     "min_cp", "max_cp", "mean_cp", F.col("_latest.cp").alias("latest_cp")))
 
 
-def score_band_migration(credit_score: DataFrame, run_seqs: list[int]) -> DataFrame:
-    """Per run and pair of bands: accounts moving from the previous run's band.
-
-    Each score is seen twice, as the 'to' side of its run and the 'from'
-    side of the next run; one aggregation per (run, account) pairs them and
-    an account missing on one side is 'absent'.
+def band_migration(rows: DataFrame, band, run_seqs: list[int]) -> DataFrame:
+    """Per run and pair of bands: accounts moving from their band in the previous run.
+
+    ``rows`` holds (run_seq, account_number, ...) with at most one row per
+    account and run; ``band`` names the band of a row. Each row is seen
+    twice, as the 'to' side of its run and the 'from' side of the next run;
+    one aggregation per (run, account) pairs them and an account missing on
+    one side is 'absent'.
     """
     next_of = F.create_map(*[x for a, b in zip(run_seqs, run_seqs[1:]) for x in (F.lit(a), F.lit(b))])
-    scores = (credit_score.where(F.col("run_seq").isin(run_seqs))
-              .select("account_number", "run_seq", _band(F.col("confidence_percentage")).alias("band")))
-    to_side = scores.select("account_number", "run_seq", F.lit(None).cast("string").alias("from_band"),
+    banded = (rows.where(F.col("run_seq").isin(run_seqs))
+              .select("account_number", "run_seq", band.alias("band")))
+    to_side = banded.select("account_number", "run_seq", F.lit(None).cast("string").alias("from_band"),
                             F.col("band").alias("to_band"))
-    from_side = scores.select("account_number", next_of[F.col("run_seq")].alias("run_seq"),
+    from_side = banded.select("account_number", next_of[F.col("run_seq")].alias("run_seq"),
                               F.col("band").alias("from_band"), F.lit(None).cast("string").alias("to_band"))
     both = to_side.unionByName(from_side).where(F.col("run_seq").isin(run_seqs[1:]))
     pairs = (both.groupBy("run_seq", "account_number")
@@ -119,6 +121,20 @@ def score_band_migration(credit_score: DataFrame, run_seqs: list[int]) -> DataFr
     return pairs.groupBy("run_seq", "from_band", "to_band").agg(F.count(F.lit(1)).alias("accounts"))
 
 
+def score_band_migration(credit_score: DataFrame, run_seqs: list[int]) -> DataFrame:
+    """How accounts move between confidence bands from one run to the next."""
+    return band_migration(credit_score, _band(F.col("confidence_percentage")), run_seqs)
+
+
+def segment_migration(score_fact: DataFrame, run_seqs: list[int],
+                      bounds: tuple[float, float, float] = (25000, 50000, 100000)) -> DataFrame:
+    """How eligible accounts move between salary segments (A to D) from one run to the next."""
+    s = F.col("avg_salary")
+    b1, b2, b3 = bounds
+    seg = F.when(s < b1, "A").when(s < b2, "B").when(s < b3, "C").when(s.isNotNull(), "D").otherwise("null")
+    return band_migration(score_fact, seg, run_seqs)
+
+
 def balance_window_stats(balances: DataFrame, start, end) -> DataFrame:
     """Per account over loaded balances in [start, end]: readings, mean, range, latest."""
     from wagewise.operators.windowing import in_window

@@ -115,3 +115,15 @@ def test_kpi_backfill_equals_fold(spark, sf0001, tmp_path):
         a = spark.read.parquet(version_path(str(tmp_path / "a" / "kpi_history"), r.run_seq))
         b = spark.read.parquet(version_path(str(tmp_path / "b" / "kpi_history"), r.run_seq))
         assert rows_of(a.select(*b.columns)) == rows_of(b)
+
+
+def test_run_date_text_in_any_session_zone(spark):
+    from wagewise.config import monthly_run
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        rows = {r.description: r.value for r in kpi.calendar_metrics(spark, [monthly_run(12)]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows == {"run_date": "2025-01-01 08:00:00", "analysis_date_range": "2024-01-01-to-2024-12-31"}

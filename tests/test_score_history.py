@@ -124,3 +124,18 @@ def test_backfilled_history_then_incremental_run(spark, sf0001, tmp_path):
     a = sh.fold_score_history(spark, cs, runs, str(tmp_path / "a"))
     b = sh.fold_score_history(spark, cs, runs, str(tmp_path / "b"), backfill=False)
     assert_same_rows(rows_of(a), rows_of(b))
+
+
+def test_run_dates_keep_wall_clock_in_any_session_zone(spark):
+    runs = monthly_runs(2)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        h = _fold(spark, _scores(spark), runs)
+        a = {r.account_number: r for r in h.collect()}[1]
+        v = {r.account_number: r for r in sh.score_history_versions(_scores(spark), runs)
+             .where("run_seq = 2").collect()}[1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert a.this_run_date == runs[1].run_ts and a.last1_run_date == runs[0].run_ts
+    assert v.this_run_date == runs[1].run_ts

@@ -8,8 +8,9 @@ from wagewise.functions.columns import (
     money_text,
     month_start,
     ts_text,
+    wall_clock,
     winner,
 )
 
 __all__ = ["canonical_text", "count_text", "direction", "loan_limit", "money_text",
-           "month_start", "ts_text", "winner"]
+           "month_start", "ts_text", "wall_clock", "winner"]

@@ -26,6 +26,15 @@ def loan_limit(salary: Column | str, cap: int = LIMIT_CAP) -> Column:
     return F.when(s > F.lit(cap), F.lit(cap).cast("decimal(18,2)")).otherwise(s)
 
 
+def wall_clock(ts) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone.
+
+    ``lit(datetime)`` would build a zoned timestamp whose wall clock shifts
+    with the session time zone; going through text keeps the wall clock.
+    """
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_start(date: Column | str) -> Column:
     """First day of the month of ``date``."""
     return F.trunc(_col(date), "MM")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagewise.config import LIMIT_CAP, SCORE_DEPTH, RunSpec
-from wagewise.functions import loan_limit
+from wagewise.functions import loan_limit, wall_clock
 from wagewise.operators.history import SlotGroup, non_null_count, null_as_zero_sum, shift_and_set
 
 CP_SLOTS = ("cp_this", "cp_last1", "cp_last2", "cp_last3", "cp_last4")
@@ -72,7 +72,7 @@ def roll_score_history(history: DataFrame, scores: DataFrame, run: RunSpec,
     groups = [
         SlotGroup(CP_SLOTS, F.col("c.confidence_percentage")),
         SlotGroup(LIMIT_SLOTS, loan_limit(F.col("c.average_salary"), cap)),
-        SlotGroup(DATE_SLOTS, F.lit(run.run_ts).cast("timestamp_ntz"), counts_for_eviction=False),
+        SlotGroup(DATE_SLOTS, wall_clock(run.run_ts), counts_for_eviction=False),
     ]
     rolled = shift_and_set(history.select("account_number", *CP_SLOTS, *LIMIT_SLOTS, *DATE_SLOTS),
                            current, ["account_number"], groups)
@@ -165,7 +165,7 @@ def score_history_versions(credit_score: DataFrame, runs: list[RunSpec], cap: in
     if depth != SCORE_DEPTH:
         raise ValueError("the stored history has five slots")
     idx_of = F.create_map(*[x for i, r in enumerate(runs) for x in (F.lit(r.run_seq), F.lit(i))])
-    ts_of = F.array(*[F.lit(r.run_ts).cast("timestamp_ntz") for r in runs])
+    ts_of = F.array(*[wall_clock(r.run_ts) for r in runs])
     seq_of = F.array(*[F.lit(r.run_seq) for r in runs])
     last = len(runs) - 1
     scores = (credit_score.where(F.col("run_seq").isin([r.run_seq for r in runs]))

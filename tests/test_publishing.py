@@ -44,3 +44,24 @@ def test_previous_points_at_last_release_and_archive_is_immutable(spark, sf0001,
     b1 = rows_of(publishing.backup_layer(spark, layout, "app", monthly_run(3).run_ts.date()))
     b2 = rows_of(publishing.backup_layer(spark, layout, "app", monthly_run(3).run_ts.date()))
     assert b1 == b2 and b1[0][1] == "credit_score_20240401"
+
+
+def test_daily_publish_waits_for_flag_and_gives_up(spark, sf0001, tmp_path):
+    from wagewise.plans import score_history as sh
+
+    t = Tables(spark, sf0001)
+    layout = publishing.Layout(str(tmp_path / "pub"))
+    history = str(tmp_path / "hist")
+    run = monthly_run(1)
+    publishing.set_signal(spark, layout, t.check_signal, "scoring", "publish", 0)
+    assert not publishing.wait_for_release(spark, layout, t.check_signal, "scoring", "publish", 0.2, 0.1)
+    assert not publishing.daily_publish(spark, t, run, layout, history, timeout_s=0.2, poll_s=0.1)
+    assert publishing.released_runs(spark, layout) == []
+    publishing.set_signal(spark, layout, t.check_signal, "scoring", "publish", 1)
+    assert publishing.daily_publish(spark, t, run, layout, history, timeout_s=0, poll_s=0)
+    assert publishing.released_runs(spark, layout) == [1]
+    assert sh.read_history(spark, history).count() > 0
+    flags = {(r.module, r.task): r.flag for r in publishing.current_signals(spark, layout, t.check_signal).collect()}
+    assert flags[("scoring", "publish")] == 0
+    assert publishing.read_backup(spark, layout, "credit_score_20240201").count() == \
+        t.credit_score.where("run_seq = 1").count()

@@ -37,3 +37,17 @@ def test_status_history_merge(spark):
     assert merged[(1, t0)].valid_to == dt.datetime(2024, 6, 1) and not merged[(1, t0)].is_current
     assert merged[(1, dt.datetime(2024, 6, 1))].is_current
     assert merged[(2, t0)].is_current and merged[(2, t0)].valid_to is None
+
+
+def test_balance_quarantine(spark, tmp_path):
+    from decimal import Decimal as D
+
+    d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
+    # Made-up readings for the test: a repeat, a NULL and a conflicting pair.
+    rows = [(1, d1, D("10.00")), (1, d1, D("10.00")), (1, d2, None), (2, d1, D("5.00")), (2, d1, D("6.00"))]
+    df = spark.createDataFrame(rows, "account_number bigint, tran_date date, balance decimal(18,2)")
+    loaded, quarantine = loading.write_balances(df, str(tmp_path))
+    assert rows_of(spark.read.parquet(loaded).select("account_number", "tran_date", "balance")) == [(1, d1, 10.0)]
+    q = rows_of(spark.read.parquet(quarantine).select("account_number", "tran_date", "balance", "reason"))
+    assert q == [(1, d2, None, "balance_null"), (2, d1, 5.0, "conflicting_balance"),
+                 (2, d1, 6.0, "conflicting_balance")]

@@ -150,13 +150,18 @@ def load_balances(balance_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_balances(balance_summary: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Store loaded balances by month of reading, and the quarantine."""
-    root = out_dir.rstrip("/")
+    """Store loaded balances by month of reading, and the quarantine, in one job.
+
+    Both outputs come from one plan partitioned by status and month, so the
+    per-key reduction runs once; returns (loaded, quarantine) paths.
+    """
+    root = f"{out_dir.rstrip('/')}/balances"
     loaded, quarantine = load_balances(balance_summary)
-    (loaded.withColumn("reading_month", month_start("tran_date"))
-     .write.mode("overwrite").partitionBy("reading_month").parquet(f"{root}/balances"))
-    quarantine.write.mode("overwrite").parquet(f"{root}/balances_quarantine")
-    return f"{root}/balances", f"{root}/balances_quarantine"
+    out = (loaded.withColumn("reason", F.lit(None).cast("string")).withColumn("status", F.lit("loaded"))
+           .unionByName(quarantine.withColumn("status", F.lit("quarantined")))
+           .withColumn("reading_month", month_start("tran_date")))
+    out.write.mode("overwrite").partitionBy("status", "reading_month").parquet(root)
+    return f"{root}/status=loaded", f"{root}/status=quarantined"
 
 
 # --- loans ----------------------------------------------------------------

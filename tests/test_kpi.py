@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duck, rows_of
 from wagewise import jobs
-from wagewise.config import RunSpec
 from wagewise.plans import kpi
 from wagewise.operators.windowing import analysis_window
 

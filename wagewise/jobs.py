@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wagewise.config import monthly_run, monthly_runs
 from wagewise.plans import analytics, kpi, loading, publishing, quality, reports, salary_model, scoring

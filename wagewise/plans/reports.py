@@ -9,7 +9,6 @@ per group.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +124,3 @@ def group_routing_audit(report_users: DataFrame, user_group: DataFrame, group_ta
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.withColumn("passed", F.col("items") == 0)
-
-
-def new_export_folder(root: str) -> str:
-    """A fresh folder name for one export run."""
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"

@@ -58,18 +58,25 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
             rows = batch
         merged = resolve(rows).sortWithinPartitions(partition_col, *key)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-        fs.write_text(spark, f"{stage}/_PARTITIONS",
-                      "\n".join("" if p is None else str(p) for p in parts))
+        fs.write_text(spark, f"{stage}/_PARTITIONS", "\n".join(_folder_value(p) for p in parts))
     staged = spark.read.parquet(stage)
     _replace(staged.sortWithinPartitions(partition_col, *key), target, partition_col)
-    written = {str(r[0]) for r in staged.select(partition_col).distinct().collect()}
+    written = {_folder_value(r[0]) for r in staged.select(partition_col).distinct().collect()}
     listed = (fs.read_text(spark, f"{stage}/_PARTITIONS") or "").split("\n")
     emptied = [p for p in listed if p and p not in written]
     if emptied:
-        empty = spark.createDataFrame([], staged.schema)
+        # A partition whose last row moved elsewhere gets no row from the
+        # dynamic overwrite, so its folder is overwritten with an empty,
+        # schema-only file instead.
+        data_schema = staged.drop(partition_col).schema
         for p in emptied:
-            _replace(empty.withColumn(partition_col, F.lit(p).cast(staged.schema[partition_col].dataType)),
-                     target, partition_col)
+            (spark.createDataFrame([], data_schema).write.mode("overwrite")
+             .parquet(f"{target.rstrip('/')}/{partition_col}={p}"))
+
+
+def _folder_value(value) -> str:
+    """How a partition value appears in its folder name (NULL has a reserved name)."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
 
 def has_partitions(spark: SparkSession, target: str, partition_col: str) -> bool:

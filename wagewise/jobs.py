@@ -211,17 +211,28 @@ def profile_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule violations of the raw transaction extract, stored as a result table.
+
+    Rules: NULL keys, value date outside the span, invalid direction, non-positive
+    amount, repeated txn_id and unknown account.
+    """
     t = Tables(spark, base_dir)
     return _write_result(spark, quality.validate_transactions(t.txn_base, t.account_master, SPAN),
                          "validate_transactions")
 
 
 def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule violations of the account master extract, stored as a result table.
+
+    Rules: missing owner, bad flag, missing or non-canonical product, repeated and
+    conflicting accounts, opening after the extract date.
+    """
     return _write_result(spark, quality.validate_accounts(Tables(spark, base_dir).account_master),
                          "validate_accounts")
 
 
 def validate_scoring_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: stage containment, value ranges and salary consistency of the stage tables, stored as a result table."""
     t = Tables(spark, base_dir)
     return _write_result(spark, quality.validate_scoring_outputs(t.salary_metrics, t.score_fact, t.credit_score),
                          "validate_scoring_outputs")
@@ -236,38 +247,46 @@ def control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per child reference: rows whose account or customer has no parent in the account master."""
     return quality.orphan_references(Tables(spark, base_dir))
 
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key found in two or more rows of a raw table, with its distinct versions."""
     return quality.duplicate_key_report(Tables(spark, base_dir))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per value month: transactions posted more than one and more than thirty days late."""
     return quality.late_arrivals(Tables(spark, base_dir).txn_base)
 
 
 def product_code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw product spelling of the account master: canonical form, rows and accounts."""
     return quality.product_code_variants(Tables(spark, base_dir).account_master)
 
 
 # --- analytics ----------------------------------------------------------------
 
 def monthly_activity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: transaction rows, transacting accounts, credit and debit sums, balance readings."""
     t = Tables(spark, base_dir)
     return analytics.monthly_activity_counts(t.txn_base, t.balance_summary)
 
 
 def customer_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: accounts, active accounts, loans and loan amounts."""
     t = Tables(spark, base_dir)
     return analytics.customer_exposure(t.account_master, t.loan_facts)
 
 
 def account_score_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scored account: runs present, first and last run, confidence range, mean and latest value."""
     return analytics.account_score_trend(Tables(spark, base_dir).credit_score)
 
 
 def score_band_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: accounts moving between confidence bands since the previous run."""
     return analytics.score_band_migration(Tables(spark, base_dir).credit_score, [r.run_seq for r in _runs()])
 
 
@@ -277,53 +296,65 @@ def segment_migration_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def balance_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: loaded balance readings in the latest run's window, with mean, range and latest."""
     return analytics.balance_window_stats(_loaded_balances(Tables(spark, base_dir)), *_window())
 
 
 def salary_income_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account and month: payroll credits tagged by the core system."""
     return analytics.salary_income_monthly(_loaded_txn(Tables(spark, base_dir)))
 
 
 def top_accounts_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred accounts with the most transaction rows, with amount totals."""
     return analytics.top_accounts_by_volume(Tables(spark, base_dir).txn_base, 100)
 
 
 def txn_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per transaction code and month: approximate median and 90th percentile of amounts."""
     return analytics.txn_amount_quantiles(Tables(spark, base_dir).txn_base)
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: transaction rows and an approximate count of distinct accounts."""
     return analytics.approx_distinct_accounts_daily(Tables(spark, base_dir).txn_base)
 
 
 def salary_quantiles_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: approximate quartiles of scored accounts' average salary."""
     return analytics.salary_quantiles_per_run(Tables(spark, base_dir).credit_score)
 
 
 def audit_sample_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of raw transactions, at the same rate in every channel."""
     return analytics.audit_sample(Tables(spark, base_dir).txn_base, 0.01)
 
 
 def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active accounts without any transaction in the last six months of the data."""
     t = Tables(spark, base_dir)
     return analytics.dormant_accounts(_current_accounts(t), t.txn_base, *RECENT)
 
 
 def loan_portfolio_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per normalised loan product and status: loans, borrowers and amounts."""
     return analytics.loan_portfolio_by_status(Tables(spark, base_dir).loan_facts)
 
 
 def account_profile_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide current row per account: status, latest balance, owner's loans and latest score."""
     t = Tables(spark, base_dir)
     return analytics.account_profile_latest(_current_accounts(t), _loaded_balances(t), t.loan_facts, t.credit_score)
 
 
 def branch_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per branch: accounts, active accounts, latest-run scores, mean confidence and loan limits."""
     t = Tables(spark, base_dir)
     return analytics.branch_portfolio(_current_accounts(t), t.credit_score, LATEST_RUN)
 
 
 def scoring_funnel_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: accounts at each scoring stage and the leaks between stages."""
     t = Tables(spark, base_dir)
     return analytics.scoring_funnel(t.salary_metrics, t.score_fact, t.credit_score)
 
@@ -342,15 +373,18 @@ def _detected(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def detect_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Detected salary credits, written for the later scoring stages."""
     return _detected(spark, Tables(spark, base_dir))
 
 
 def filter_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active accounts with a detected salary credit in the latest run's window."""
     t = Tables(spark, base_dir)
     return scoring.filter_accounts(_current_accounts(t), _detected(spark, t), *_window())
 
 
 def build_salary_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: detected salary months and average, lowest and highest salary in the window."""
     return scoring.build_salary_metrics(_detected(spark, Tables(spark, base_dir)), *_window())
 
 
@@ -362,11 +396,13 @@ def _score_fact(spark: SparkSession, t: Tables, detected: DataFrame) -> DataFram
 
 
 def build_score_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scoring fact of the eligible accounts: salary metrics, product, average balance, has-loan flag."""
     t = Tables(spark, base_dir)
     return _score_fact(spark, t, _detected(spark, t))
 
 
 def assign_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salary band (A to D) of each eligible account."""
     t = Tables(spark, base_dir)
     return scoring.assign_segments(_score_fact(spark, t, _detected(spark, t)))
 
@@ -390,6 +426,7 @@ def monitor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def salary_flag_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: detected salary credits compared with the core system's payroll tags."""
     t = Tables(spark, base_dir)
     return scoring.salary_flag_agreement(_loaded_txn(t), _detected(spark, t))
 
@@ -413,6 +450,7 @@ def monitor_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distribution_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user group with known exports: recipient addresses and extract paths."""
     t = Tables(spark, base_dir)
     return reports.distribution_manifest(t.report_users, t.user_group, t.group_table, t.monitor_tables)
 
@@ -427,6 +465,7 @@ def report_and_route_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def group_routing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks of the routing tables: missing addresses, unknown members, unrouted groups and exports."""
     t = Tables(spark, base_dir)
     return reports.group_routing_audit(t.report_users, t.user_group, t.group_table, t.monitor_tables)
 

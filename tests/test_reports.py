@@ -65,3 +65,31 @@ def test_manifest_groups(spark):
     assert audit == {"users_without_email": 1, "shared_emails": 1, "unknown_members": 1,
                      "repeated_memberships": 1, "groups_without_members": 2, "unknown_exports": 1,
                      "unsubscribed_exports": 0}
+
+
+def test_catalog_exports_on_tables(spark, sf001, tmp_path):
+    from tests.conftest import duck
+    from wagewise.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    out = str(tmp_path / "out")
+    status = {r.id: r for r in reports.export_monitor_tables(spark, t.monitor_tables, sf001, out).collect()}
+    con = duck(sf001)
+    for row in t.monitor_tables.collect():
+        got = status[row.id]
+        name, pred = row.csv_file_name, row.filter_logic
+        if "/" in name or "\\" in name or ".." in name:
+            assert got.status == "rejected_name" and got.row_count is None
+            continue
+        where = "" if pred is None or pred.strip() == "" else f" WHERE {pred}"
+        try:
+            expected = con.execute(f"SELECT count(*) FROM {row.table_name}{where}").fetchone()[0]
+        except Exception:
+            assert got.status == "failed" and got.row_count is None
+            continue
+        assert (got.status, got.row_count) == ("ok", expected), row
+    quoted = [r for r in t.monitor_tables.collect() if r.csv_file_name == "names_to_quote"]
+    if quoted:
+        src = reports.apply_filter_logic(t.account_master, quoted[0].filter_logic)
+        back = read_csv_export(spark, f"{out}/names_to_quote.csv", src.schema)
+        assert rows_of(back) == rows_of(src)

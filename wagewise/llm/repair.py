@@ -20,58 +20,75 @@ All numbers are little-endian. Symbols below ``first rule`` - 1 are token ids,
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache
 from typing import BinaryIO
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.llm import files
-from wagewise.llm.shared import pieces, stored
+from wagewise.llm.shared import pieces, stored, words
 from wagewise.session import job_dir
 
 MAGIC = b"REPAIR01"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words over white space, remembering up to ``most`` words."""
+    """Encodes texts with a tokenizer that lower-cases and never joins words over white space.
 
-    #: Stands between new words while they are encoded together.
-    MARK = "\x00"
+    Every different word is encoded once; up to ``most`` are remembered.
+    Punctuation that ends a word is a token sequence of its own, so words are
+    remembered without it.
+    """
 
     def __init__(self, path: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
         self.most = most
-        (self.mark,) = self.tokenizer.encode(self.MARK, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, without special tokens; a NULL text has none."""
-        split = [(text or "").split() for text in texts]
-        new = set().union(*split) - self.known.keys()
-        marked = [w for w in new if self.MARK in w]
-        found = dict(zip(marked, (np.array(e.ids, "<u4").tobytes() for e in
-                                  self.tokenizer.encode_batch_fast(marked, add_special_tokens=False))))
-        plain = list(new.difference(marked))
-        for start in range(0, len(plain), 1_000):
-            some = plain[start:start + 1_000]
-            ids = np.array(self.tokenizer.encode(f" {self.MARK} ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.mark).tolist(), len(ids)]
-            found.update((w, ids[a + 1:b].tobytes()) for w, a, b in zip(some, [-1, *ends], ends, strict=False))
-        known = self.known
-        if len(known) < self.most:
-            known.update(found)
-            found = known
-        else:
-            found.update((w, known[w]) for w in set().union(*split) & known.keys())
-        return [np.frombuffer(b"".join(map(found.__getitem__, words)), "<u4") for words in split]
+        codes, distinct, ends = words(pc.ascii_lower(texts))
+        parts = []
+        for word in distinct:
+            stem = word.rstrip(".,;:!?")
+            parts.append((stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, ""))
+        known = self.learn({part for pair in parts for part in pair})
+        ids = [known[stem] + known[tail] for stem, tail in parts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
+        token_ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(token_ends[-1]) + np.repeat(starts[codes] - token_ends[:-1], counts)
+        return np.split(np.frombuffer(b"".join(ids), "<u4")[at], token_ends[ends[:-1]])
+
+    def learn(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids, as bytes, of all ``parts``."""
+        new = parts - self.known.keys()
+        encode = lambda texts: [np.array(e.ids, "<u4") for e in
+                                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Letters alone make one token sequence with an end mark, so many such words are encoded as one text.
+        letters = [w for w in new if w.isalpha()]
+        others = list(new.difference(letters))
+        found = {w: ids.tobytes() for w, ids in zip(others, encode(others))}
+        groups = [letters[i:i + 1_000] for i in range(0, len(letters), 1_000)]
+        for group, ids in zip(groups, encode([" ".join(g) for g in groups])):
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, [0, *ends], ends, strict=False))
+        if len(self.known) < self.most:
+            self.known.update(found)
+            return self.known
+        return found | {w: self.known[w] for w in parts - new}
 
     @property
     def size(self) -> int:
@@ -226,7 +243,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, id_column: str =
         ids, texts, held, total = [], [], 0, 0
         with out:
             for batch in pieces(batches, "text", 2_000_000):
-                for doc_id, found in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                for doc_id, found in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"))):
                     ids.append(doc_id)
                     texts.append(found)
                     held += len(found) + 1

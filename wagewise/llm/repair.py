@@ -78,7 +78,7 @@ class WordEncoder:
         encode = lambda texts: [np.array(e.ids, "<u4") for e in
                                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         # Letters alone make one token sequence with an end mark, so many such words are encoded as one text.
-        letters = [w for w in new if w.isalpha()]
+        letters = [w for w in new if w.lower().isalpha()]
         others = list(new.difference(letters))
         found = {w: ids.tobytes() for w, ids in zip(others, encode(others))}
         groups = [letters[i:i + 1_000] for i in range(0, len(letters), 1_000)]

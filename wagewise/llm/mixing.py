@@ -89,6 +89,7 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> Da
     """
     copies = (mix(docs, id_column, **options).groupBy(F.col("doc_id").alias("mix_id"))
               .agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0"))
-    return (docs.join(copies, docs[id_column].eqNullSafe(copies.mix_id))
+    # The decisions grow with the corpus, so they are merged at every size and never broadcast.
+    return (docs.join(copies.hint("merge"), docs[id_column].eqNullSafe(copies.mix_id))
             .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "mix_copies")).alias("mix_copy"))
             .drop("mix_copy"))

@@ -108,8 +108,8 @@ def test_kpi_backfill_equals_fold(spark, sf0001, tmp_path):
 
     runs = monthly_runs(12)
     log = kpi.kpi_log(spark, Tables(spark, sf0001), runs)
-    kpi.fold_kpi_history(spark, log, runs, str(tmp_path / "a"), backfill=True)
-    kpi.fold_kpi_history(spark, log, runs, str(tmp_path / "b"), backfill=False)
+    kpi.backfill_kpi_history(spark, log, runs, str(tmp_path / "a"))
+    kpi.fold_kpi_history(spark, log, runs, str(tmp_path / "b"))
     for r in runs:
         a = spark.read.parquet(version_path(str(tmp_path / "a" / "kpi_history"), r.run_seq))
         b = spark.read.parquet(version_path(str(tmp_path / "b" / "kpi_history"), r.run_seq))

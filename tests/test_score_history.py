@@ -120,9 +120,9 @@ def test_backfilled_history_then_incremental_run(spark, sf0001, tmp_path):
 
     cs = Tables(spark, sf0001).credit_score
     runs = monthly_runs(12)
-    sh.fold_score_history(spark, cs, runs[:8], str(tmp_path / "a"))
+    sh.backfill_score_history(spark, cs, runs[:8], str(tmp_path / "a"))
     a = sh.fold_score_history(spark, cs, runs, str(tmp_path / "a"))
-    b = sh.fold_score_history(spark, cs, runs, str(tmp_path / "b"), backfill=False)
+    b = sh.fold_score_history(spark, cs, runs, str(tmp_path / "b"))
     assert_same_rows(rows_of(a), rows_of(b))
 
 

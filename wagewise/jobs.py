@@ -74,7 +74,7 @@ def kpi_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-run KPI history after folding runs 1 to 12."""
     runs = _runs()
     log = kpi.kpi_log(spark, Tables(spark, base_dir), runs)
-    return kpi.fold_kpi_history(spark, log, runs, job_dir(spark, "kpi_history"))
+    return kpi.backfill_kpi_history(spark, log, runs, job_dir(spark, "kpi_history"))
 
 
 # Loan limit of a score in DuckDB SQL: average salary capped at 100000.
@@ -160,7 +160,7 @@ def eligible_by_product_per_run(spark: SparkSession, base_dir: str) -> DataFrame
 
 def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-run score history after folding runs 1 to 12 one at a time."""
-    return sh.fold_score_history(spark, Tables(spark, base_dir).credit_score, _runs(),
+    return sh.backfill_score_history(spark, Tables(spark, base_dir).credit_score, _runs(),
                                  job_dir(spark, "score_history"))
 
 

@@ -279,34 +279,43 @@ def kpi_history_versions(log: DataFrame, runs: list[RunSpec], depth: int = KPI_D
                     _difference("last1_run", "last2_run").alias("diff_last1_last2")))
 
 
-def fold_kpi_history(spark: SparkSession, log: DataFrame, runs: list[RunSpec], state_dir: str,
-                     backfill: bool = True) -> DataFrame:
-    """Apply runs in order, one immutable history version per run.
-
-    Version k is always computed from the version before it and is written
-    to its own folder; a run whose version is complete is skipped, so a
-    retry or a repeated run changes nothing. A history without versions is
-    built by the one-pass backfill, which writes every version in one job.
+def _kpi_history_root(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/kpi_history"
+
+
+def fold_kpi_history(spark: SparkSession, log: DataFrame, runs: list[RunSpec], state_dir: str) -> DataFrame:
+    """Apply ``runs`` in order, one immutable history version per run, and return the last one.
+
+    Each run rolls the latest complete version below it, so many runs in one
+    call and one call per run give the same versions. A run whose version is
+    complete is skipped: a retry or a repeated run changes nothing.
     """
-    from wagewise.operators.versions import complete_versions, version_path, write_backfill
+    from wagewise.operators.versions import complete_versions, latest_version, version_path
 
-    root = f"{state_dir.rstrip('/')}/kpi_history"
+    root = _kpi_history_root(state_dir)
     done = set(complete_versions(spark, root))
-    if backfill and len(runs) > 1 and not done:
-        done = set(write_backfill(kpi_history_versions(log, runs), root))
     pending = [r for r in runs if r.run_seq not in done]
     if pending:
         # Materialise the per-run reports once; each fold step then reads a
         # small table instead of recomputing every report from the raw tables.
         log_path = f"{state_dir.rstrip('/')}/kpi_log"
-        log.write.mode("overwrite").parquet(log_path)
+        log.where(F.col("run_seq").isin([r.run_seq for r in pending])).write.mode("overwrite").parquet(log_path)
         log = spark.read.parquet(log_path)
-    prev = None
-    for run in runs:
-        path = version_path(root, run.run_seq)
-        if run.run_seq not in done:
-            base = spark.read.parquet(prev) if prev else empty_kpi_history(spark)
-            report = log.where(F.col("run_seq") == run.run_seq).select("description", "label", "value")
-            roll_kpi_history(base, report).write.mode("overwrite").parquet(path)
-        prev = path
-    return spark.read.parquet(prev) if prev else empty_kpi_history(spark)
+    for run in pending:
+        before = latest_version(spark, root, below=run.run_seq)
+        base = spark.read.parquet(version_path(root, before)) if before is not None else empty_kpi_history(spark)
+        report = log.where(F.col("run_seq") == run.run_seq).select("description", "label", "value")
+        roll_kpi_history(base, report).write.mode("overwrite").parquet(version_path(root, run.run_seq))
+    return spark.read.parquet(version_path(root, runs[-1].run_seq)) if runs else empty_kpi_history(spark)
+
+
+def backfill_kpi_history(spark: SparkSession, log: DataFrame, runs: list[RunSpec], state_dir: str) -> DataFrame:
+    """Build a history that has no versions yet in one job and return the last version.
+
+    Gives the versions that ``fold_kpi_history`` gives run by run.
+    """
+    from wagewise.operators.versions import version_path, write_backfill
+
+    root = _kpi_history_root(state_dir)
+    write_backfill(kpi_history_versions(log, runs), root)
+    return spark.read.parquet(version_path(root, runs[-1].run_seq))

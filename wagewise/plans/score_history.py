@@ -121,25 +121,31 @@ def read_history(spark: SparkSession, state_dir: str, run_seq: int | None = None
 
 
 def fold_score_history(spark: SparkSession, credit_score: DataFrame, runs: list[RunSpec],
-                       state_dir: str, cap: int = LIMIT_CAP, backfill: bool = True) -> DataFrame:
-    """Apply ``runs`` in order and return the last version.
+                       state_dir: str, cap: int = LIMIT_CAP) -> DataFrame:
+    """Apply ``runs`` in order, each on top of the latest version below it, and return the last version.
 
-    A history without any version yet is built by the one-pass backfill,
-    which writes every version in a single job (each run's keys are checked
-    first); later runs are applied one at a time on top of the latest
-    version. Both routes give the same versions.
+    One call with many runs equals one call per run. A run with a NULL or
+    repeated account raises; the runs before it stay applied.
     """
-    from wagewise.operators.versions import complete_versions, write_backfill
-
-    root = history_root(state_dir)
-    if backfill and len(runs) > 1 and not complete_versions(spark, root):
-        check_runs_keys(credit_score.where(F.col("run_seq").isin([r.run_seq for r in runs])))
-        write_backfill(score_history_versions(credit_score, runs, cap), root)
     for run in runs:
         apply_score_run(spark, credit_score, run, state_dir, cap)
     return read_history(spark, state_dir, runs[-1].run_seq if runs else None)
 
 
+def backfill_score_history(spark: SparkSession, credit_score: DataFrame, runs: list[RunSpec],
+                           state_dir: str, cap: int = LIMIT_CAP) -> DataFrame:
+    """Build a history that has no versions yet in one job and return the last version.
+
+    Gives the versions that ``fold_score_history`` gives run by run. All runs
+    are checked first: if one holds a NULL or repeated account, none is applied.
+    """
+    from wagewise.operators.versions import write_backfill
+
+    check_runs_keys(credit_score.where(F.col("run_seq").isin([r.run_seq for r in runs])))
+    write_backfill(score_history_versions(credit_score, runs, cap), history_root(state_dir))
+    return read_history(spark, state_dir, runs[-1].run_seq)
+
+
 def check_runs_keys(scores: DataFrame) -> None:
     """Reject any run holding a NULL or repeated account_number, all runs in one pass."""
     bad = (scores.groupBy("run_seq", "account_number").agg(F.count(F.lit(1)).alias("n"))

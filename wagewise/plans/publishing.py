@@ -61,6 +61,10 @@ class Layout:
     def backups(self) -> str:
         return f"{self.root}/backups"
 
+    def cleared(self, run_seq: int) -> str:
+        """Record that the flag which released ``run_seq`` was cleared."""
+        return f"{self.root}/cleared/run_seq={run_seq}"
+
 
 # --- release flags --------------------------------------------------------------
 
@@ -96,6 +100,14 @@ def reset_signal(spark: SparkSession, layout: Layout, initial: DataFrame, module
     set_signal(spark, layout, initial, module, task, 0)
 
 
+def clear_release(spark: SparkSession, layout: Layout, initial: DataFrame, run_seq: int, module: str,
+                  task: str) -> None:
+    """Clear the flag that released ``run_seq``, once: a later run's flag is left alone."""
+    if not fs.exists(spark, layout.cleared(run_seq)):
+        reset_signal(spark, layout, initial, module, task)
+        fs.write_text(spark, layout.cleared(run_seq), "1")
+
+
 def wait_for_release(spark: SparkSession, layout: Layout, initial: DataFrame, module: str, task: str,
                      timeout_s: float = 300, poll_s: float = 10) -> bool:
     """Poll the flag until it is set or ``timeout_s`` passes; True when released."""
@@ -193,7 +205,7 @@ def publish_scores(spark: SparkSession, tables, run_seq: int, run_ts: dt.datetim
         return False
     publish_run(spark, tables, run_seq, run_ts, layout)
     if clear_flag:
-        reset_signal(spark, layout, initial, module, task)
+        clear_release(spark, layout, initial, run_seq, module, task)
     return True
 
 
@@ -225,13 +237,14 @@ def daily_publish(spark: SparkSession, tables, run, layout: Layout, history_dir:
 
     Waits for the release flag, publishes the run, backs up the app layer
     under the run date, folds the run into the score history and clears
-    the flag. Before that, any run already released but not yet backed up
-    or folded (a stop mid-way) is caught up in run order, so no run is
-    folded twice and none is skipped.
+    the flag. Before that, any run already released but not yet backed up,
+    folded or cleared of its flag (a stop mid-way) is caught up in run order,
+    so no run is folded twice, none is skipped, and none is published on the
+    flag of an earlier one.
     """
     from wagewise.plans import score_history as sh
 
-    catch_up(spark, tables, layout, history_dir)
+    catch_up(spark, tables, layout, history_dir, module, task)
     initial = tables.check_signal
     if run.run_seq not in released_runs(spark, layout):
         if not wait_for_release(spark, layout, initial, module, task, timeout_s, poll_s):
@@ -239,7 +252,7 @@ def daily_publish(spark: SparkSession, tables, run, layout: Layout, history_dir:
         publish_run(spark, tables, run.run_seq, run.run_ts, layout)
     _backup_once(spark, layout, run.run_seq, run.run_ts.date())
     sh.apply_score_run(spark, tables.credit_score, run, history_dir)
-    reset_signal(spark, layout, initial, module, task)
+    clear_release(spark, layout, initial, run.run_seq, module, task)
     return True
 
 
@@ -250,8 +263,9 @@ def _backup_once(spark: SparkSession, layout: Layout, run_seq: int, day: dt.date
         fs.write_text(spark, marker, "1")
 
 
-def catch_up(spark: SparkSession, tables, layout: Layout, history_dir: str) -> None:
-    """Finish released runs whose backup or history step did not complete."""
+def catch_up(spark: SparkSession, tables, layout: Layout, history_dir: str, module: str = "scoring",
+             task: str = "publish") -> None:
+    """Finish released runs whose backup, history step or flag reset did not complete."""
     from wagewise.operators.versions import complete_versions
     from wagewise.plans import score_history as sh
 
@@ -264,3 +278,4 @@ def catch_up(spark: SparkSession, tables, layout: Layout, history_dir: str) -> N
             from wagewise.config import RunSpec
 
             sh.apply_score_run(spark, tables.credit_score, RunSpec(r, ts, None, None), history_dir)
+        clear_release(spark, layout, tables.check_signal, r, module, task)

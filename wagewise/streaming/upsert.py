@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.sources import fs
-from wagewise.sources.sinks import is_complete
 
 
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, staging_root: str,
@@ -35,7 +34,9 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
     batch rows and returns the new content of those partitions.
     """
     stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
-    if not is_complete(spark, stage):
+    # Written last, so it alone tells that the stage is whole.
+    marker = f"{stage}/_PARTITIONS"
+    if not fs.exists(spark, marker):
         exists = has_partitions(spark, target, partition_col)
         parts_batch = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if exists:
@@ -57,12 +58,13 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
             parts = parts_batch
             rows = batch
         merged = resolve(rows).sortWithinPartitions(partition_col, *key)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-        fs.write_text(spark, f"{stage}/_PARTITIONS", "\n".join(_folder_value(p) for p in parts))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(partition_col).parquet(stage))
+        fs.write_text(spark, marker, "\n".join(_folder_value(p) for p in parts))
     staged = spark.read.parquet(stage)
     _replace(staged.sortWithinPartitions(partition_col, *key), target, partition_col)
     written = {_folder_value(r[0]) for r in staged.select(partition_col).distinct().collect()}
-    listed = (fs.read_text(spark, f"{stage}/_PARTITIONS") or "").split("\n")
+    listed = (fs.read_text(spark, marker) or "").split("\n")
     emptied = [p for p in listed if p and p not in written]
     if emptied:
         # A partition whose last row moved elsewhere gets no row from the

@@ -42,7 +42,7 @@ def month_start(date: Column | str) -> Column:
 
 def canonical_text(text: Column | str) -> Column:
     """Text without outer white space, upper-cased."""
-    return F.upper(F.trim(_col(text)))
+    return F.upper(F.btrim(_col(text), F.lit(" \t\n\x0b\x0c\r")))
 
 
 def direction(dr_cr: Column | str) -> Column:

@@ -202,10 +202,10 @@ def approx_distinct_accounts_daily(txn_base: DataFrame, rsd: float = 0.01) -> Da
 
 
 def salary_quantiles_per_run(credit_score: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per run: count and approximate quartiles of non-NULL average salaries."""
+    """Per run: count and approximate quartiles of non-NULL average salaries; a run without any stays."""
     q = F.percentile_approx("average_salary", [0.25, 0.5, 0.75], accuracy)
-    return (credit_score.where(F.col("average_salary").isNotNull()).groupBy("run_seq")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return (credit_score.groupBy("run_seq")
+            .agg(F.count("average_salary").alias("n"), q.alias("_q"))
             .select("run_seq", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3")))
 
@@ -214,10 +214,13 @@ def audit_sample(txn_base: DataFrame, fraction: float = 0.01, seed: int = 202501
     """Bernoulli sample: every row, repeats included, enters with ``fraction``.
 
     Each row is drawn independently at the same rate, so every channel
-    stratum (NULL included) is sampled at that rate; the same seed over the
-    same input gives the same sample.
+    stratum (NULL included) is sampled at that rate. A row's draw hashes its
+    file, its place in the file and the seed, so the same seed over the same
+    files gives the same sample however they are split into tasks.
+    ``txn_base`` must be read from files.
     """
-    return txn_base.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53))
+    return txn_base.where(draw < int(fraction * (1 << 53)))
 
 
 def dormant_accounts(current_accounts: DataFrame, txn_base: DataFrame, start, end) -> DataFrame:

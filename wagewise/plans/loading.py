@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wagewise.functions import canonical_text, direction, month_start
 from wagewise.operators.dedup import latest_per_key
+from wagewise.sources.sinks import overwrite_table
 
 TXN_COLUMNS = ["txn_id", "account_number", "tran_date", "posted_at", "amount", "dr_cr",
                "tran_code", "narration", "channel", "is_salary"]
@@ -87,7 +88,7 @@ def write_transactions(txn_base: DataFrame, out_dir: str,
            .withColumn("dr_cr", F.when(F.col("reason").isNull(), direction("dr_cr"))
                        .otherwise(F.col("dr_cr")))
            .withColumn("tran_month", month_start("tran_date")))
-    out.write.mode("overwrite").partitionBy("status", "tran_month").parquet(root)
+    overwrite_table(out, root, ["status", "tran_month"])
     return f"{root}/status=loaded", f"{root}/status=quarantined"
 
 
@@ -132,8 +133,8 @@ def write_accounts(spark: SparkSession, account_master: DataFrame, state_dir: st
 def load_balances(balance_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantine) for month-end balance readings.
 
-    NULL balances are quarantined; among the others, exact repeats count
-    once and an (account, date) holding two different balances is
+    Every row with a NULL balance is quarantined; among the others, exact
+    repeats count once and an (account, date) holding two different balances is
     quarantined whole and not loaded.
     """
     keys = ["account_number", "tran_date"]
@@ -142,7 +143,7 @@ def load_balances(balance_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_key = present.groupBy(*keys).agg(F.min("balance").alias("lo"), F.max("balance").alias("hi"))
     loaded = per_key.where(F.col("lo") == F.col("hi")).select(*keys, F.col("lo").alias("balance"))
     conflicts = per_key.where(F.col("lo") != F.col("hi")).select(*keys)
-    quarantine = (rows.where(F.col("balance").isNull()).distinct()
+    quarantine = (rows.where(F.col("balance").isNull())
                   .withColumn("reason", F.lit("balance_null"))
                   .unionByName(present.join(conflicts, keys, "left_semi").distinct()
                                .withColumn("reason", F.lit("conflicting_balance"))))
@@ -160,7 +161,7 @@ def write_balances(balance_summary: DataFrame, out_dir: str) -> tuple[str, str]:
     out = (loaded.withColumn("reason", F.lit(None).cast("string")).withColumn("status", F.lit("loaded"))
            .unionByName(quarantine.withColumn("status", F.lit("quarantined")))
            .withColumn("reading_month", month_start("tran_date")))
-    out.write.mode("overwrite").partitionBy("status", "reading_month").parquet(root)
+    overwrite_table(out, root, ["status", "reading_month"])
     return f"{root}/status=loaded", f"{root}/status=quarantined"
 
 

@@ -108,11 +108,12 @@ def score_accounts(fact: DataFrame, detected: DataFrame, start, end, window_mont
     den = F.lit(b1 * b2 * window_months) * hi
     scored = fact.select("account_number", "salary_months", "min_salary", "max_salary").join(
         sums, "account_number", "inner")
-    return scored.select(
+    # Integer division: a decimal one would round to a few places before the floor.
+    return scored.withColumn("_num", num).withColumn("_den", den).select(
         "account_number",
         (F.expr("(2 * _s + _n) div (2 * _n)").cast("decimal(38,0)") / 100).cast("decimal(18,2)")
         .alias("average_salary"),
-        (F.floor((num * 2 + den) / (den * 2)).cast("decimal(38,0)") / 100).cast("decimal(5,2)")
+        (F.expr("(2 * _num + _den) div (2 * _den)").cast("decimal(38,0)") / 100).cast("decimal(5,2)")
         .alias("confidence_percentage"))
 
 

@@ -21,8 +21,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (truncate and insert)."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path`` with ``df`` (truncate and insert).
+
+    Partitions that ``df`` has no rows for go too, whatever the session's
+    partition overwrite mode. ``df`` must not read from ``path``.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -7,6 +7,8 @@ from wagewise import jobs
 
 CASES = [
     ("kpi_report", jobs.LATEST_KPI_REPORT_SQL),
+    ("loan_outcome_by_score", jobs.LOAN_OUTCOME_BY_SCORE_SQL),
+    ("salary_stop_watchlist", jobs.SALARY_STOP_WATCHLIST_SQL),
     ("kpi_run_log", jobs.KPI_RUN_LOG_SQL),
     ("kpi_history", jobs.KPI_HISTORY_SQL),
     ("score_history", jobs.SCORE_HISTORY_SQL),

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewise.config import monthly_run, monthly_runs
-from wagewise.plans import analytics, kpi, loading, publishing, quality, reports, salary_model, scoring
+from wagewise.plans import analytics, kpi, loading, outcomes, publishing, quality, reports, salary_model, scoring
 from wagewise.plans import score_history as sh
 from wagewise.session import job_dir
 from wagewise.sources.tables import Tables
@@ -25,6 +26,8 @@ LATEST_RUN = 12
 SPAN = loading.TXN_SPAN
 # "The last six months of the data" for dormancy.
 RECENT = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
+# A salary counts as stopped without a credit from this date on.
+SALARY_SINCE = dt.date(2024, 11, 1)
 
 
 def _runs():
@@ -415,6 +418,21 @@ def score_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_result(spark, scores, "score_accounts")
 
 
+def loan_outcome_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans and defaults by the confidence that applied when each loan was granted."""
+    t = Tables(spark, base_dir)
+    return outcomes.loan_outcome_by_score(loading.load_loans(t.loan_facts, t.account_master), _current_accounts(t),
+                                          t.credit_score, _runs())
+
+
+def salary_stop_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Borrowers without a salary credit in the data's last two months."""
+    t = Tables(spark, base_dir)
+    latest = t.credit_score.where(F.col("run_seq") == LATEST_RUN)
+    return outcomes.salary_stop_watchlist(_detected(spark, t), _current_accounts(t),
+                                          loading.load_loans(t.loan_facts, t.account_master), latest, SALARY_SINCE)
+
+
 def monitor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run-over-run score movement, also exported as the monitoring CSV."""
     from wagewise.sources.sinks import export_csv
@@ -893,6 +911,34 @@ SELECT account_number, (((2 * sc + n) // (2 * n))::DECIMAL(38,0) / 100)::DECIMAL
          AS confidence_percentage
 FROM x"""
 
+LOAN_OUTCOME_BY_SCORE_SQL = f"""
+WITH {_ACCOUNTS_CTE}, loans AS ({LOAD_LOANS_SQL}),
+     dated AS (SELECT l.*, (SELECT max(k) FROM range(1, 13) r(k)
+                            WHERE DATE '2024-01-01' + to_months(k::INT) <= l.sanction_date) AS run FROM loans l),
+     best AS (SELECT run_seq, customer_code, max(confidence_percentage) AS cp
+              FROM credit_score JOIN acc USING (account_number) WHERE customer_code IS NOT NULL GROUP BY 1, 2)
+SELECT CASE WHEN run IS NULL THEN 'no_run' WHEN b.run_seq IS NULL THEN 'unscored' WHEN cp IS NULL THEN 'null'
+            WHEN cp <= 20 THEN 'le20' WHEN cp <= 30 THEN '20_30' WHEN cp <= 40 THEN '30_40' WHEN cp <= 50 THEN '40_50'
+            ELSE 'gt50' END AS band,
+       count(*) AS loans, count(*) FILTER (WHERE status = 'NPA') AS npa_loans,
+       count(*) FILTER (WHERE status = 'NPA') / count(*) AS npa_share,
+       sum(sanctioned_amount)::DECIMAL(28,2) AS sanctioned,
+       (sum(outstanding_amount) FILTER (WHERE status = 'NPA'))::DECIMAL(28,2) AS npa_outstanding
+FROM dated d LEFT JOIN best b ON b.run_seq = d.run AND b.customer_code = d.customer_code GROUP BY 1"""
+
+SALARY_STOP_WATCHLIST_SQL = f"""
+WITH {_DETECTED_CTE}, {_ACCOUNTS_CTE}, loans AS ({LOAD_LOANS_SQL}),
+     pay AS (SELECT customer_code, max(tran_date) AS last_salary_date, count(DISTINCT salary_month) AS salary_months,
+                    avg(amount::DOUBLE) AS average_salary
+             FROM detected JOIN acc USING (account_number) WHERE customer_code IS NOT NULL GROUP BY 1),
+     owed AS (SELECT customer_code, count(*) AS open_loans, sum(outstanding_amount)::DECIMAL(28,2) AS outstanding
+              FROM loans WHERE status <> 'CLOSED' GROUP BY 1),
+     lent AS (SELECT customer_code, sum({_LIMIT_SQL})::DECIMAL(28,2) AS latest_limit
+              FROM (SELECT DISTINCT * FROM credit_score WHERE run_seq = 12) JOIN acc USING (account_number) GROUP BY 1)
+SELECT customer_code, last_salary_date, salary_months, average_salary, open_loans, outstanding, latest_limit
+FROM pay JOIN owed USING (customer_code) LEFT JOIN lent USING (customer_code)
+WHERE last_salary_date < DATE '2024-11-01'"""
+
 MONITOR_SCORES_SQL = f"""
 WITH c AS (SELECT account_number, coalesce({_LIMIT_SQL}, 0) AS lim FROM credit_score WHERE run_seq = 12),
      p AS (SELECT account_number, coalesce({_LIMIT_SQL}, 0) AS lim FROM credit_score WHERE run_seq = 11),

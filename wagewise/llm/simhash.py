@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.shared import components, pieces, stored
@@ -89,9 +89,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     rows = stored(fingerprints(docs, id_column, text, shingle), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     groups = components(near_pairs(prints.select("fingerprint"), distance))
-    group = F.coalesce("component", "fingerprint")
-    owners = (prints.join(groups, prints.fingerprint == groups.node, "left")
-              .select("fingerprint", F.min("least").over(Window.partitionBy(group)).alias("component_id")))
+    grouped = stored(prints.join(groups, prints.fingerprint == groups.node, "left")
+                     .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")), "groups")
+    # Summed up ahead and joined back: a window would gather a large group in one task.
+    least = stored(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group-ids")
+    owners = grouped.join(least, "group").select("fingerprint", "component_id")
     return (rows.join(owners, "fingerprint")
             .select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))

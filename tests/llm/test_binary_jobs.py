@@ -84,6 +84,7 @@ def test_grammar_round_trip_and_random_access():
     assert block.doc_ids == [5, None, 7, 8, 9, 10, 11] and len(block.symbols) < sum(map(len, texts)) / 3
     for k in (2, 0, 6, 1, 3, 5, 4):
         assert block.document(k).tolist() == [*texts[k], 1]
+    assert [ids.tolist() for ids in block.documents()] == [[*text, 1] for text in texts]
     sizes = [1] * 51
     for (a, b), n in zip(block.rules, block.expansion):
         sizes.append(sizes[a] + sizes[b])

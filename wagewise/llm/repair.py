@@ -60,17 +60,21 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, without special tokens; a NULL text has none."""
         codes, distinct, ends = words(pc.ascii_lower(texts))
+        ids = list(map(self.known.get, distinct))
+        new = {word: k for k, word in enumerate(distinct) if ids[k] is None}
         parts = []
-        for word in distinct:
+        for word in new:
             stem = word.rstrip(".,;:!?")
             parts.append((stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, ""))
         known = self.learn({part for pair in parts for part in pair})
-        ids = [known[stem] + known[tail] for stem, tail in parts]
+        found = {word: known[stem] + known[tail] for word, (stem, tail) in zip(new, parts)}
+        for word, k in new.items():
+            ids[k] = found[word]
+        if len(self.known) < self.most:
+            self.known.update(found)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, counts = np.cumsum(sizes) - sizes, sizes[codes]
-        token_ends = np.concatenate([[0], np.cumsum(counts)])
-        at = np.arange(token_ends[-1]) + np.repeat(starts[codes] - token_ends[:-1], counts)
-        return np.split(np.frombuffer(b"".join(ids), "<u4")[at], token_ends[ends[:-1]])
+        tokens, token_ends = strung(np.frombuffer(b"".join(ids), "<u4"), sizes, codes)
+        return np.split(tokens, np.concatenate([[0], token_ends])[ends[:-1]])
 
     def learn(self, parts: set[str]) -> dict[str, bytes]:
         """Ids, as bytes, of all ``parts``."""
@@ -95,6 +99,18 @@ class WordEncoder:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
 
 
+def strung(values: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """String sequences together in the order of ``codes``; returns them and where each one ends.
+
+    ``values`` holds all sequences in a row, sequence ``k`` with ``sizes[k]`` values.
+    """
+    counts = sizes[codes]
+    ends = np.cumsum(counts)
+    at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + counts, counts)
+    at += np.arange(len(at))
+    return values[at], ends
+
+
 @cache
 def encoder_of(path: str) -> WordEncoder:
     """The encoder that all tasks of one Python worker share, with the words they have met."""
@@ -219,6 +235,15 @@ class Block:
         ids[-1] = self.end_id
         return ids.astype("<u4")
 
+    def documents(self) -> list[np.ndarray]:
+        """Ids of all documents in sequence; every rule is expanded once for all of them."""
+        rules = expand(np.arange(self.first, self.first + len(self.rules)), self.rules, self.first)
+        ids, _ = strung(np.concatenate([np.arange(self.first), rules]).astype("<u4"),
+                        np.concatenate([np.ones(self.first, np.int64), self.expansion]), self.symbols)
+        ends = self.token_end.astype(np.int64)
+        ids[ends - 1] = self.end_id
+        return np.split(ids, ends[:-1])
+
 
 def blocks(stream: BinaryIO) -> Iterator[Block]:
     """The blocks of a shard file, in sequence."""
@@ -242,7 +267,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, id_column: str =
         path, out = files.create(folder, ".repair")
         ids, texts, held, total = [], [], 0, 0
         with out:
-            for batch in pieces(batches, "text", 2_000_000):
+            for batch in pieces(batches, "text"):
                 for doc_id, found in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text"))):
                     ids.append(doc_id)
                     texts.append(found)
@@ -276,7 +301,7 @@ def read_shards(shards: DataFrame) -> DataFrame:
                 for block in blocks(stream):
                     ends = block.token_end.astype(np.int64)
                     sizes = np.diff(ends, prepend=0)
-                    sums = [crc32(block.document(k).tobytes()) for k in range(len(sizes))]
+                    sums = [crc32(ids) for ids in block.documents()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(block.doc_ids, pa.int64()), pa.array(start + ends - sizes), pa.array(sizes),
                          pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])

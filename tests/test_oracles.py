@@ -7,6 +7,7 @@ from wagewise import jobs
 
 CASES = [
     ("kpi_report", jobs.LATEST_KPI_REPORT_SQL),
+    ("daily_scoring_run", jobs.DAILY_SCORING_RUN_SQL),
     ("loan_outcome_by_score", jobs.LOAN_OUTCOME_BY_SCORE_SQL),
     ("salary_stop_watchlist", jobs.SALARY_STOP_WATCHLIST_SQL),
     ("kpi_run_log", jobs.KPI_RUN_LOG_SQL),

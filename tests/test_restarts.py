@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of
-from wagewise.config import monthly_runs
+from wagewise.config import monthly_run, monthly_runs
 from wagewise.functions import canonical_text
-from wagewise.plans import analytics, kpi, loading, publishing, scoring
+from wagewise.plans import analytics, kpi, loading, publishing, scoring, scoring_run
 from wagewise.plans import score_history as sh
 from wagewise.sources.tables import Tables
 from wagewise.streaming import upsert
@@ -132,3 +132,23 @@ def test_runs_without_salaries_keep_their_row(spark):
 def test_all_outer_white_space_is_removed(spark):
     (row,) = spark.createDataFrame([("\t cr \n",)], "x string").select(canonical_text("x").alias("y")).collect()
     assert row.y == "CR"
+
+
+def test_a_scoring_run_stopped_midway_ends_like_a_straight_one(spark, sf0001, tmp_path, monkeypatch):
+    run, stopped, straight = monthly_run(13), str(tmp_path / "stopped"), str(tmp_path / "straight")
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(kpi, "fold_kpi_history", stop)
+        with pytest.raises(RuntimeError):
+            scoring_run.scoring_run(spark, sf0001, run, stopped, timeout_s=0)
+    for state in (stopped, straight):
+        assert scoring_run.scoring_run(spark, sf0001, run, state, timeout_s=0)
+    tables = [scoring_run.RunTables(spark, sf0001, state) for state in (stopped, straight)]
+    for name in publishing.ARCHIVED_TABLES:
+        a, b = (rows_of(t.get(name)) for t in tables)
+        assert_same_rows(a, b)
+        assert a
+    assert_same_rows(*(rows_of(sh.read_history(spark, state)) for state in (stopped, straight)))

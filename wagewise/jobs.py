@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.config import monthly_run, monthly_runs
-from wagewise.plans import analytics, kpi, loading, outcomes, publishing, quality, reports, salary_model, scoring
+from wagewise.plans import (analytics, kpi, loading, outcomes, publishing, quality, reports, salary_model, scoring,
+                            scoring_run)
 from wagewise.plans import score_history as sh
 from wagewise.session import job_dir
 from wagewise.sources.tables import Tables
@@ -418,6 +419,16 @@ def score_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_result(spark, scores, "score_accounts")
 
 
+def daily_scoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The run after the latest one, from raw extracts to published scores; the score history it leaves."""
+    state, runs = job_dir(spark, "daily_scoring_run"), _runs()
+    t = Tables(spark, base_dir)
+    sh.backfill_score_history(spark, t.credit_score, runs, state)
+    kpi.backfill_kpi_history(spark, kpi.kpi_log(spark, t, runs), runs, state)
+    scoring_run.scoring_run(spark, base_dir, monthly_run(LATEST_RUN + 1), state, timeout_s=0)
+    return sh.read_history(spark, state)
+
+
 def loan_outcome_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loans and defaults by the confidence that applied when each loan was granted."""
     t = Tables(spark, base_dir)
@@ -1090,23 +1101,28 @@ FROM h WHERE this_run IS NOT NULL OR last1_run IS NOT NULL OR last2_run IS NOT N
 _CP_SLOT_NAMES = ("cp_this", "cp_last1", "cp_last2", "cp_last3", "cp_last4")
 _LIMIT_SLOT_NAMES = ("limit_this", "limit_last1", "limit_last2", "limit_last3", "limit_last4")
 _DATE_SLOT_NAMES = ("this_run_date", "last1_run_date", "last2_run_date", "last3_run_date", "last4_run_date")
-# After run 12: slot i holds run 12 - i. A row exists while some cp or limit
-# of the last five runs is non-NULL; a run's date survives only if the row
-# existed after every run from that run to run 12.
-SCORE_HISTORY_SQL = f"""
+
+
+def _score_history_sql(last: int, scores: str = "credit_score") -> str:
+    """The score history after run ``last``: slot i holds run last - i.
+
+    A row exists while some cp or limit of the last five runs is non-NULL; a run's date
+    survives only if the row existed after every run from that run to the last.
+    """
+    return f"""
 WITH s AS (SELECT account_number AS a, run_seq AS r, confidence_percentage AS cp, {_LIMIT_SQL} AS lim
-           FROM credit_score WHERE run_seq BETWEEN 1 AND 12),
-ex AS (SELECT DISTINCT s.a, j.j FROM s JOIN range(1, 13) j(j) ON s.r BETWEEN j.j - 4 AND j.j
+           FROM {scores} WHERE run_seq BETWEEN 1 AND {last}),
+ex AS (SELECT DISTINCT s.a, j.j FROM s JOIN range(1, {last + 1}) j(j) ON s.r BETWEEN j.j - 4 AND j.j
        WHERE s.cp IS NOT NULL OR s.lim IS NOT NULL),
-acc AS (SELECT a FROM ex WHERE j = 12),
+acc AS (SELECT a FROM ex WHERE j = {last}),
 slots AS (
   SELECT acc.a AS account_number,
-         {", ".join(f"max(s.cp) FILTER (WHERE s.r = {12 - i}) AS {c}" for i, c in enumerate(_CP_SLOT_NAMES))},
-         {", ".join(f"max(s.lim) FILTER (WHERE s.r = {12 - i}) AS {c}" for i, c in enumerate(_LIMIT_SLOT_NAMES))},
+         {", ".join(f"max(s.cp) FILTER (WHERE s.r = {last - i}) AS {c}" for i, c in enumerate(_CP_SLOT_NAMES))},
+         {", ".join(f"max(s.lim) FILTER (WHERE s.r = {last - i}) AS {c}" for i, c in enumerate(_LIMIT_SLOT_NAMES))},
          {", ".join(
-             f"CASE WHEN count(s.r) FILTER (WHERE s.r = {12 - i}) > 0 AND "
-             f"(SELECT count(*) FROM ex WHERE ex.a = acc.a AND ex.j BETWEEN {12 - i} AND 12) = {i + 1} "
-             f"THEN make_timestamp(2024 + {12 - i} // 12, {12 - i} % 12 + 1, 1, 8, 0, 0) END AS {c}"
+             f"CASE WHEN count(s.r) FILTER (WHERE s.r = {last - i}) > 0 AND "
+             f"(SELECT count(*) FROM ex WHERE ex.a = acc.a AND ex.j BETWEEN {last - i} AND {last}) = {i + 1} "
+             f"THEN make_timestamp(2024 + {last - i} // 12, {last - i} % 12 + 1, 1, 8, 0, 0) END AS {c}"
              for i, c in enumerate(_DATE_SLOT_NAMES))}
   FROM acc LEFT JOIN s ON s.a = acc.a GROUP BY acc.a),
 n AS (SELECT *, {" + ".join(f"({c} IS NOT NULL)::INT" for c in _CP_SLOT_NAMES)} AS k FROM slots)
@@ -1116,3 +1132,11 @@ SELECT account_number, {", ".join(_CP_SLOT_NAMES)}, {", ".join(_LIMIT_SLOT_NAMES
          AS avg_limit
 FROM n
 """
+
+
+SCORE_HISTORY_SQL = _score_history_sql(12)
+# Run 13 scores the accounts anew over the window from February 2024 to January 2025.
+DAILY_SCORING_RUN_SQL = _score_history_sql(13, f"""(
+  SELECT run_seq, account_number, average_salary, confidence_percentage FROM credit_score
+  UNION ALL SELECT 13, account_number, average_salary, confidence_percentage
+  FROM ({SCORE_ACCOUNTS_SQL.replace(_WINDOW_SQL, "BETWEEN DATE '2024-02-01' AND DATE '2025-01-31'")}))""")

@@ -3,24 +3,24 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duck, rows_of
-from wagewise import jobs
+from wagewise import jobs, statements
 from wagewise.plans import kpi
 from wagewise.operators.windowing import analysis_window
 
 
 def test_kpi_report_matches_duckdb(spark, sf001):
-    assert_matches_sql(jobs.kpi_report(spark, sf001), duck(sf001), jobs.LATEST_KPI_REPORT_SQL)
+    assert_matches_sql(jobs.kpi_report(spark, sf001), duck(sf001), statements.LATEST_KPI_REPORT_SQL)
 
 
 def test_disbursement_matches_duckdb(spark, sf001):
     df = jobs.disbursement_by_threshold_per_run(spark, sf001)
-    assert_matches_sql(df, duck(sf001), jobs.DISBURSEMENT_BY_THRESHOLD_SQL)
+    assert_matches_sql(df, duck(sf001), statements.DISBURSEMENT_BY_THRESHOLD_SQL)
     for r in df.collect():
         assert r.scored >= r.cp_gt_20 >= r.cp_gt_30 >= r.cp_gt_40 >= r.cp_gt_50
 
 
 def test_eligible_by_product_matches_duckdb(spark, odd):
-    assert_matches_sql(jobs.eligible_by_product_per_run(spark, odd), duck(odd), jobs.ELIGIBLE_BY_PRODUCT_SQL)
+    assert_matches_sql(jobs.eligible_by_product_per_run(spark, odd), duck(odd), statements.ELIGIBLE_BY_PRODUCT_SQL)
 
 
 def test_run_log_agrees_with_single_reports(spark, sf0001):

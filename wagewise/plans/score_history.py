@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from wagewise.config import LIMIT_CAP, SCORE_DEPTH, RunSpec
 from wagewise.functions import loan_limit, wall_clock
 from wagewise.operators.history import SlotGroup, non_null_count, null_as_zero_sum, shift_and_set
+from wagewise.operators.versions import complete_versions, latest_version, records, version_path, write_backfill
+from wagewise.sources.sinks import is_complete, write_version
 
 CP_SLOTS = ("cp_this", "cp_last1", "cp_last2", "cp_last3", "cp_last4")
 LIMIT_SLOTS = ("limit_this", "limit_last1", "limit_last2", "limit_last3", "limit_last4")
@@ -87,23 +89,30 @@ def history_root(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/score_history"
 
 
+def corrections_root(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/score_corrections"
+
+
+def version_folder(spark: SparkSession, state_dir: str, run_seq: int) -> str:
+    """Where the history after ``run_seq`` lies: with the latest correction that rewrote it, if there is one."""
+    for correction in reversed(records(spark, corrections_root(state_dir))):
+        if run_seq in correction["versions"]:
+            return version_path(correction["path"], run_seq)
+    return version_path(history_root(state_dir), run_seq)
+
+
 def apply_score_run(spark: SparkSession, credit_score: DataFrame, run: RunSpec, state_dir: str,
                     cap: int = LIMIT_CAP) -> bool:
     """Apply one run on top of the latest earlier version; skip it if applied.
 
     Returns True when this call wrote the run's version.
     """
-    from wagewise.operators.versions import latest_version, version_path
-    from wagewise.sources.sinks import is_complete, write_version
-
-    from wagewise.operators.versions import complete_versions
-
     root = history_root(state_dir)
     path = version_path(root, run.run_seq)
     if is_complete(spark, path) or run.run_seq in complete_versions(spark, root):
         return False
     prev = latest_version(spark, root, below=run.run_seq)
-    base = spark.read.parquet(version_path(root, prev)) if prev is not None else empty_history(spark)
+    base = spark.read.parquet(version_folder(spark, state_dir, prev)) if prev is not None else empty_history(spark)
     scores = credit_score.where(F.col("run_seq") == run.run_seq)
     check_run_keys(scores)
     return write_version(roll_score_history(base, scores, run, cap), path)
@@ -111,13 +120,11 @@ def apply_score_run(spark: SparkSession, credit_score: DataFrame, run: RunSpec,
 
 def read_history(spark: SparkSession, state_dir: str, run_seq: int | None = None) -> DataFrame:
     """The history version of ``run_seq`` (default: the latest complete one)."""
-    from wagewise.operators.versions import latest_version, version_path
-
     root = history_root(state_dir)
     n = run_seq if run_seq is not None else latest_version(spark, root)
     if n is None:
         return empty_history(spark)
-    return spark.read.parquet(version_path(root, n)).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(version_folder(spark, state_dir, n)).select(*HISTORY_COLUMNS)
 
 
 def fold_score_history(spark: SparkSession, credit_score: DataFrame, runs: list[RunSpec],
@@ -139,8 +146,6 @@ def backfill_score_history(spark: SparkSession, credit_score: DataFrame, runs: l
     Gives the versions that ``fold_score_history`` gives run by run. All runs
     are checked first: if one holds a NULL or repeated account, none is applied.
     """
-    from wagewise.operators.versions import write_backfill
-
     check_runs_keys(credit_score.where(F.col("run_seq").isin([r.run_seq for r in runs])))
     write_backfill(score_history_versions(credit_score, runs, cap), history_root(state_dir))
     return read_history(spark, state_dir, runs[-1].run_seq)

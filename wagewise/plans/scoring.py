@@ -20,7 +20,7 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.config import LIMIT_CAP
@@ -30,15 +30,27 @@ from wagewise.operators.windowing import in_window
 DETECTED_COLUMNS = ["txn_id", "account_number", "salary_month", "tran_date", "amount"]
 
 
-def detect_salary(loaded_txn: DataFrame, tolerance: str = "0.25", min_months: int = 3) -> DataFrame:
-    """Detected salary credits: one row per qualifying monthly top credit."""
-    credits = loaded_txn.where((F.col("dr_cr") == "C") & (F.col("amount") > 0))
-    top = (credits.groupBy("account_number", month_start("tran_date").alias("salary_month"))
-           .agg(F.max(F.struct(F.col("amount"), (-F.col("txn_id")).alias("neg_id"),
-                               F.col("tran_date"))).alias("_t"))
-           .select("account_number", "salary_month", F.col("_t.amount").alias("amount"),
-                   (-F.col("_t.neg_id")).alias("txn_id"), F.col("_t.tran_date").alias("tran_date")))
-    by_acct = Window.partitionBy("account_number")
+#: What the stages group by. Jobs that score several runs at once put the run before the account.
+ACCOUNT = ("account_number",)
+
+
+def largest_credits(credits: DataFrame, *keys) -> DataFrame:
+    """The largest credit for each combination of ``keys``, that with the smallest txn_id among equals."""
+    best = F.max(F.struct("amount", (-F.col("txn_id")).alias("neg_id"), "tran_date")).alias("best")
+    grouped = credits.groupBy(*keys).agg(best)
+    return grouped.select(*grouped.columns[:-1], "best.amount", (-F.col("best.neg_id")).alias("txn_id"),
+                          "best.tran_date")
+
+
+def received_credits(loaded_txn: DataFrame) -> DataFrame:
+    """Credits that brought money in."""
+    return loaded_txn.where((F.col("dr_cr") == "C") & (F.col("amount") > 0))
+
+
+def usual_salaries(top: DataFrame, tolerance: str = "0.25", min_months: int = 3,
+                   by: tuple[str, ...] = ACCOUNT) -> DataFrame:
+    """Of monthly top credits, those near their account's median, if it has ``min_months`` of them."""
+    by_acct = Window.partitionBy(*by)
     ranked = (top.withColumn("_rn", F.row_number().over(by_acct.orderBy("amount", "txn_id")))
               .withColumn("_n", F.count(F.lit(1)).over(by_acct)))
     median = F.max(F.when(F.col("_rn") == F.floor((F.col("_n") + 1) / 2), F.col("amount"))).over(by_acct)
@@ -46,20 +58,28 @@ def detect_salary(loaded_txn: DataFrame, tolerance: str = "0.25", min_months: in
     marked = (ranked.withColumn("_m", median)
               .withColumn("_ok", F.abs(F.col("amount") - F.col("_m")) <= tol * F.col("_m")))
     counted = marked.withColumn("_good", F.sum(F.col("_ok").cast("int")).over(by_acct))
-    return counted.where(F.col("_ok") & (F.col("_good") >= min_months)).select(*DETECTED_COLUMNS)
+    return counted.where(F.col("_ok") & (F.col("_good") >= min_months)).select(
+        *(c for c in by if c not in DETECTED_COLUMNS), *DETECTED_COLUMNS)
+
 
+def detect_salary(loaded_txn: DataFrame, tolerance: str = "0.25", min_months: int = 3) -> DataFrame:
+    """Detected salary credits: one row per qualifying monthly top credit."""
+    top = largest_credits(received_credits(loaded_txn), "account_number", month_start("tran_date").alias("salary_month"))
+    return usual_salaries(top, tolerance, min_months)
 
-def build_salary_metrics(detected: DataFrame, start, end) -> DataFrame:
+
+def build_salary_metrics(detected: DataFrame, start, end, by: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Per account: salary months and average, lowest and highest salary in the window."""
-    return (in_window(detected, start, end).groupBy("account_number")
+    return (in_window(detected, start, end).groupBy(*by)
             .agg(F.count_distinct("salary_month").cast("int").alias("salary_months"),
                  F.avg(F.col("amount").cast("double")).alias("avg_salary"),
                  F.min("amount").alias("min_salary"), F.max("amount").alias("max_salary")))
 
 
-def filter_accounts(current_accounts: DataFrame, detected: DataFrame, start, end) -> DataFrame:
+def filter_accounts(current_accounts: DataFrame, detected: DataFrame, start, end,
+                    by: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Active current accounts with at least one detected salary credit in the window."""
-    credits = (in_window(detected, start, end).groupBy("account_number")
+    credits = (in_window(detected, start, end).groupBy(*by)
                .agg(F.count(F.lit(1)).alias("salary_credits")))
     return (current_accounts.where(F.col("active_flag") == 1)
             .select("account_number", "customer_code", "product")
@@ -67,36 +87,39 @@ def filter_accounts(current_accounts: DataFrame, detected: DataFrame, start, end
 
 
 def build_score_fact(eligible: DataFrame, metrics: DataFrame, balances: DataFrame, loan_facts: DataFrame,
-                     start, end) -> DataFrame:
+                     start, end, by: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Scoring fact: salary metrics, product, average window balance and has-loan flag."""
-    bal = (in_window(balances, start, end).groupBy("account_number")
+    bal = (in_window(balances, start, end).groupBy(*by)
            .agg(F.avg(F.col("balance").cast("double")).alias("avg_balance")))
     borrowers = (loan_facts.where(F.col("customer_code").isNotNull()).select("customer_code").distinct()
                  .withColumn("_loan", F.lit(1)))
-    return (eligible.join(metrics, "account_number", "left")
-            .join(bal, "account_number", "left")
+    return (eligible.join(metrics, list(by), "left")
+            .join(bal, list(by), "left")
             .join(borrowers, "customer_code", "left")
-            .select("account_number", "product", "salary_months", "avg_salary", "min_salary",
+            .select(*by, "product", "salary_months", "avg_salary", "min_salary",
                     "max_salary", "avg_balance", F.coalesce("_loan", F.lit(0)).alias("has_loan")))
 
 
-def assign_segments(fact: DataFrame, bounds: tuple[float, float, float] = (25000, 50000, 100000)) -> DataFrame:
-    """Salary band per account: A below the first bound ... D at or above the last."""
-    s = F.col("avg_salary")
+def salary_segment(salary: Column, bounds: tuple[float, float, float] = (25000, 50000, 100000)) -> Column:
+    """Salary band: A below the first bound ... D at or above the last."""
     b1, b2, b3 = bounds
-    seg = (F.when(s < b1, "A").when(s < b2, "B").when(s < b3, "C").when(s.isNotNull(), "D"))
-    return fact.select("account_number", "avg_salary", seg.alias("segment"))
+    return F.when(salary < b1, "A").when(salary < b2, "B").when(salary < b3, "C").when(salary.isNotNull(), "D")
+
+
+def assign_segments(fact: DataFrame) -> DataFrame:
+    """Salary band per account."""
+    return fact.select("account_number", "avg_salary", salary_segment(F.col("avg_salary")).alias("segment"))
 
 
 def score_accounts(fact: DataFrame, detected: DataFrame, start, end, window_months: int = 12,
-                   weights: tuple[str, str] = ("0.5", "0.5")) -> DataFrame:
+                   weights: tuple[str, str] = ("0.5", "0.5"), by: tuple[str, ...] = ACCOUNT) -> DataFrame:
     """Confidence percentage and average salary per account, both exact and rounded half up.
 
     All arithmetic is on integers (amounts in cents), so rounding never
     depends on binary floating point.
     """
     w1, w2 = Fraction(weights[0]), Fraction(weights[1])
-    sums = (in_window(detected, start, end).groupBy("account_number")
+    sums = (in_window(detected, start, end).groupBy(*by)
             .agg((F.sum("amount") * 100).cast("decimal(38,0)").alias("_s"),
                  F.count(F.lit(1)).cast("decimal(38,0)").alias("_n")))
     m = F.least(F.col("salary_months"), F.lit(window_months)).cast("decimal(38,0)")
@@ -106,11 +129,10 @@ def score_accounts(fact: DataFrame, detected: DataFrame, start, end, window_mont
     # hundredths of a percent = 10000 * (w1 * m / W + w2 * lo / hi) = N / D
     num = F.lit(10000 * a1 * b2) * m * hi + F.lit(10000 * a2 * b1 * window_months) * lo
     den = F.lit(b1 * b2 * window_months) * hi
-    scored = fact.select("account_number", "salary_months", "min_salary", "max_salary").join(
-        sums, "account_number", "inner")
+    scored = fact.select(*by, "salary_months", "min_salary", "max_salary").join(sums, list(by), "inner")
     # Integer division: a decimal one would round to a few places before the floor.
     return scored.withColumn("_num", num).withColumn("_den", den).select(
-        "account_number",
+        *by,
         (F.expr("(2 * _s + _n) div (2 * _n)").cast("decimal(38,0)") / 100).cast("decimal(18,2)")
         .alias("average_salary"),
         (F.expr("(2 * _num + _den) div (2 * _den)").cast("decimal(38,0)") / 100).cast("decimal(5,2)")

@@ -1,4 +1,4 @@
-"""Pick one version per key with a total order, in one aggregation."""
+"""Pick one version per key with a total order."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
     ``order`` must list every non-key column that can differ between rows of
     a key, so ties are broken completely and the result is deterministic.
-    The plan is a single aggregation keyed by ``keys``: rows of a hot key are
-    combined on the map side before the shuffle, so skew does not pile rows
-    onto one task.
+    Rows are combined on the map side before the shuffle, so those of a hot
+    key do not pile up on one task. Where keys hardly repeat, repartition
+    ``df`` by ``keys`` first: that leaves one sort instead of two.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     if rest:

@@ -40,8 +40,12 @@ LOAN_COLUMNS = ["loan_id", "customer_code", "product", "sanction_date", "sanctio
 # --- transactions ---------------------------------------------------------
 
 def latest_transactions(txn_base: DataFrame) -> DataFrame:
-    """One row per txn_id: its latest correction, exact repeats collapsed."""
-    return latest_per_key(txn_base.select(*TXN_COLUMNS), ["txn_id"], TXN_WINNER_ORDER)
+    """One row per txn_id: its latest correction, exact repeats collapsed.
+
+    Few rows share a txn_id, so combining them ahead of the shuffle would sort
+    the whole extract for nothing. It is dealt by txn_id first and sorted once.
+    """
+    return latest_per_key(txn_base.select(*TXN_COLUMNS).repartition("txn_id"), ["txn_id"], TXN_WINNER_ORDER)
 
 
 def transaction_reason(span: tuple[dt.date, dt.date] = TXN_SPAN):
@@ -78,8 +82,9 @@ def write_transactions(txn_base: DataFrame, out_dir: str,
     """Load and store the extract in one pass; return (loaded, quarantine) paths.
 
     One job deduplicates, classifies and writes both outputs, partitioned by
-    status and by month of tran_date, so the extract is read and shuffled
-    once. Reloading the same extract rewrites identical tables.
+    status and by month of tran_date. Rows are gathered by these two before the
+    write, so a month has few large files instead of one from every task.
+    Reloading the same extract rewrites identical tables.
     """
     root = f"{out_dir.rstrip('/')}/transactions"
     classified = classify_transactions(txn_base, span)
@@ -88,7 +93,7 @@ def write_transactions(txn_base: DataFrame, out_dir: str,
            .withColumn("dr_cr", F.when(F.col("reason").isNull(), direction("dr_cr"))
                        .otherwise(F.col("dr_cr")))
            .withColumn("tran_month", month_start("tran_date")))
-    overwrite_table(out, root, ["status", "tran_month"])
+    overwrite_table(out.hint("rebalance", "status", "tran_month"), root, ["status", "tran_month"])
     return f"{root}/status=loaded", f"{root}/status=quarantined"
 
 

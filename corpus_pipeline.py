@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagewise.llm import importance, mixing, packing, quality_rules, simhash
+from wagewise.llm import importance, mixing, packing, quality_rules, repair, simhash
+from wagewise.llm.queries import tokenizer_file
 from wagewise.llm.shared import stored
 
 
@@ -29,8 +31,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return packing.pack_documents(docs)
+    """Place the documents' tokens in training sequences."""
+    return packing.pack_documents(docs, repair.token_count(F.col("text"), tokenizer_file()))
 
 
 #: Each stage takes (spark, documents, folder of tables); all but the last return documents again.

@@ -6,13 +6,15 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from wagewise.llm import embeddings, repair, warc
+import corpus_pipeline
+from wagewise.llm import embeddings, queries, repair, warc
 
 PAGES = "page_id long, url string, html string, refers_to long, sha1 string"
 
@@ -107,6 +109,21 @@ def test_token_shards_hold_the_corpus_in_order(spark, tokenizer, tmp_path):
     assert repair.read_shards(none).count() == 0
 
 
+def test_sequences_are_packed_by_tokens(spark, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer))
+    texts = [*ODD_TEXTS, "unforeseeable circumstances, " * 3_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plain = Tokenizer.from_file(tokenizer)
+    expected = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    for placed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        found, filled = Counter(), Counter()
+        for r in placed.collect():
+            found[r.doc_id] += r.length
+            filled[r.sequence_id, r.capacity] += r.length
+        assert found == expected and all(n <= capacity for (_, capacity), n in filled.items())
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = []

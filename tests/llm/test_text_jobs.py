@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from wagewise.llm import chats, importance, language_model, mixing, packing, quality_rules, simhash
-from wagewise.llm.shared import components, running_total
+from wagewise.llm.shared import components, running_total, word_count
 
 SCHEMA = "doc_id long, text string, lang string, source string, slice string, before long"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "su", "po") for b in ("n", "ra", "ti", "s", "lem", "vo")]
@@ -183,7 +183,7 @@ def test_resampling_separates_held_out_junk(spark):
 
 def test_packing_places_every_word_once(docs, rows, empty):
     capacities = (64, 256, 1024)
-    placed = packing.pack_documents(docs, capacities=capacities, pool=60).collect()
+    placed = packing.pack_documents(docs, word_count(F.col("text")), capacities=capacities, pool=60).collect()
     bins, pieces = defaultdict(list), defaultdict(list)
     for r in placed:
         bins[r.sequence_id].append(r)
@@ -197,7 +197,7 @@ def test_packing_places_every_word_once(docs, rows, empty):
     for doc_id, text, *_ in rows:
         assert sum(n for _, n in pieces[doc_id]) == len(words(text))
         assert all(a + n == b for (a, n), (b, _) in itertools.pairwise(sorted(pieces[doc_id])))
-    assert packing.pack_documents(empty).count() == 0
+    assert packing.pack_documents(empty, word_count(F.col("text"))).count() == 0
 
 
 def test_packing_is_best_fit():

@@ -8,8 +8,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.shared import word_count
-
 
 def sequence_cost(length: int) -> float:
     """Cost of training on one sequence: a fixed part, its tokens and attention, which grows with their square."""
@@ -51,21 +49,21 @@ def pack(lengths: Sequence[int], capacities: Sequence[int],
     return bins, starts, [next(c for c in capacities if c >= u) for u in used]
 
 
-def pack_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: Column | None = None,
+def pack_documents(docs: DataFrame, length: Column, id_column: str = "doc_id",
                    capacities: Sequence[int] = (512, 1024, 2048, 4096, 8192), pool: int = 20_000) -> DataFrame:
     """Place every document of ``docs`` in a sequence.
 
     Returns (doc_id, piece, piece_start, length, sequence_id, start, capacity):
     where each piece of a document starts in the document and in its sequence.
-    ``length`` defaults to the number of words. Documents longer than the
-    largest capacity are cut into full pieces, each a sequence of its own, and
+    ``length`` is the room a document takes, in the unit of ``capacities`` and
+    of the cost: ``repair.token_count`` for training, where a word takes two
+    tokens or more, or ``word_count``. Documents longer than the largest capacity are cut into full pieces, each a sequence of its own, and
     a rest that is packed like any other. Documents are dealt by hash into
     pools of about ``pool`` that are packed apart, so no task sees more. NULL
     and empty texts have length 0 and take no room; repeated rows are placed
     each on their own.
     """
     most = max(capacities)
-    length = word_count(F.col(text)) if length is None else length
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), length.cast("long").alias("whole"))
     pools = max(1, -(-docs.count() // pool))
     pieces = F.greatest(F.lit(0), F.ceil(F.col("whole") / most).cast("long") - 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagewise.llm import (chats, embeddings, importance, language_model, mixing, packing, quality_rules, repair,
                           simhash, warc)
@@ -14,6 +15,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """The tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document under limits that follow its language and source."""
     return quality_rules.rate(table(spark, folder, "documents"), ["doc_id"]).select("doc.doc_id", "*").drop("doc")
@@ -47,14 +53,13 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document lies in the training sequences."""
-    return packing.pack_documents(table(spark, folder, "documents"))
+    """Where every document's tokens lie in the training sequences."""
+    return packing.pack_documents(table(spark, folder, "documents"), repair.token_count(F.col("text"), tokenizer_file()))
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, read back from compressed shards."""
-    return repair.encode_and_read(table(spark, folder, "documents"),
-                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return repair.encode_and_read(table(spark, folder, "documents"), tokenizer_file())
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.llm import files
@@ -59,6 +59,17 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, without special tokens; a NULL text has none."""
+        codes, ids, sizes, ends = self.by_word(texts)
+        tokens, token_ends = strung(np.frombuffer(b"".join(ids), "<u4"), sizes, codes)
+        return np.split(tokens, np.concatenate([[0], token_ends])[ends[:-1]])
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of every text, without stringing them together."""
+        codes, _, sizes, ends = self.by_word(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(sizes[codes])])[ends], prepend=0)
+
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+        """Word number of every word, ids of each different word and how many, and the end of each text's words."""
         codes, distinct, ends = words(pc.ascii_lower(texts))
         ids = list(map(self.known.get, distinct))
         new = {word: k for k, word in enumerate(distinct) if ids[k] is None}
@@ -72,9 +83,7 @@ class WordEncoder:
             ids[k] = found[word]
         if len(self.known) < self.most:
             self.known.update(found)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        tokens, token_ends = strung(np.frombuffer(b"".join(ids), "<u4"), sizes, codes)
-        return np.split(tokens, np.concatenate([[0], token_ends])[ends[:-1]])
+        return codes, ids, np.fromiter(map(len, ids), np.int64, len(ids)) // 4, ends
 
     def learn(self, parts: set[str]) -> dict[str, bytes]:
         """Ids, as bytes, of all ``parts``."""
@@ -117,6 +126,17 @@ def encoder_of(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def token_count(text: Column, tokenizer: str) -> Column:
+    """Number of token ids of ``text``, as BIGINT, without special tokens; a NULL text has none."""
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encoder = encoder_of(tokenizer)
+        parts = pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(encoder.count(p.column("text")) for p in parts)]))
+
+    return count(text)
+
+
 def compress(symbols: np.ndarray, first: int, least: int = 32, at_once: int = 2_000,
              most: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs by rules: (symbols, rules).

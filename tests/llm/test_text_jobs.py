@@ -86,6 +86,21 @@ def test_limits_of_small_sources_come_from_their_language(spark):
     assert abs(fences["small"].word_length_limit - fences["large"].word_length_limit) < 0.05
 
 
+def test_limits_move_smoothly_with_the_size_of_a_source(spark):
+    rng = random.Random(6)
+    symbols = lambda: " ".join(w + rng.choice(["$", "$$", "&&$"]) for w in sentence(rng, 25).split())
+    rows = [(i, sentence(rng, 25), "en", "prose") for i in range(1_500)]
+    found = {}
+    for n in (199, 200):
+        # Made-up texts that stand for code and formulas.
+        docs = spark.createDataFrame(rows + [(5_000 + i, symbols(), "en", "code") for i in range(n)],
+                                     "doc_id long, text string, lang string, source string")
+        rated = quality_rules.rate(docs, ["doc_id"]).where("source = 'code'")
+        assert rated.where("kept").count() == n
+        found[n] = rated.first().symbols_per_word_limit
+    assert abs(found[199] - found[200]) < 0.1 * found[200]
+
+
 def level_targets(sizes: list[int], weights: list[int], epochs: int) -> list[float]:
     """Shares by weight; what a full source frees is shared again until none is above its bound."""
     target, left, still = [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))

@@ -65,23 +65,30 @@ def measured(docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"))
 
 
-def limits(rated: DataFrame, spread: float = 3.0, enough: int = 200, accuracy: int = 2048) -> DataFrame:
+def limits(rated: DataFrame, spread: float = 3.0, prior: int = 100, accuracy: int = 2048) -> DataFrame:
     """Upper limit of each watched measure for each (lang, source).
 
     A limit is the upper quartile plus ``spread`` times the distance between
     the quartiles, the usual fence for far outliers. Quartiles come from KLL
-    sketches; those of a language's sources merge into its own, which serves
-    the sources with fewer than ``enough`` texts.
+    sketches; those of a language's sources merge into its own. A source's
+    quartiles are blended with its language's, which weigh as much as
+    ``prior`` texts, so limits move smoothly from the language's to the
+    source's own as texts come in. What a source lies above its language adds
+    to the distance as in a mixture of both: otherwise sound sources that
+    differ much from their language would be cut off until they are huge.
     """
     own = rated.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, accuracy).alias(m) for m in WATCHED))
     own = stored(own, "sketches")
     merged = own.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in WATCHED))
+    share = F.col("n") / (F.col("n") + prior)
 
     def limit(measure: str):
-        sketch = F.when(F.col("n") >= enough, F.col(measure)).otherwise(F.col(f"all_{measure}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(spread * (high - low), F.lit(WATCHED[measure]))).alias(f"{measure}_limit")
+        (low, high), (all_low, all_high) = (
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (measure, f"all_{measure}"))
+        blend = lambda source, language: share * source + (1 - share) * language
+        distance = blend(high - low, all_high - all_low) + share * (1 - share) * F.greatest(high - all_high, F.lit(0.0))
+        return (blend(high, all_high) + F.greatest(spread * distance, F.lit(WATCHED[measure]))).alias(f"{measure}_limit")
 
     return own.join(merged, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(limit(m) for m in WATCHED))

@@ -253,6 +253,16 @@ def test_simhash_groups_equal_brute_force(spark, docs, rows, empty):
     assert left.columns == docs.columns and simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(12)
+    a, b, c, d = (sentence(rng, 60) for _ in range(4))
+    # Two different texts share id 1, one of them a copy of id 0; copies without an id come in two groups.
+    rows = [(0, a), (1, a), (1, b), (1, b), (None, b)] + [(None, c)] * 50 + [(None, d), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    left = simhash.drop_near_duplicates(docs)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(0, a), (1, b), (None, c), (7, d)], key=str)
+
+
 def test_near_pairs_find_every_close_fingerprint(spark):
     rng = random.Random(4)
     prints = set()

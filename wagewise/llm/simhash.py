@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.shared import components, pieces, stored
@@ -39,15 +39,15 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """(id, fingerprint) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, row_id: Column, text: str = "text", shingle: int = 3) -> DataFrame:
+    """(id, fingerprint) of every row of ``docs``; ``row_id`` may be of any type."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             values = [fingerprint(t.as_py(), shingle) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values, pa.int64())], ["id", "fingerprint"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(each, "id long, fingerprint long")
+    rows = docs.select(row_id.alias("id"), F.col(text).cast("binary").alias("text"))
+    return rows.mapInArrow(each, rows.select("id", F.lit(0).cast("long").alias("fingerprint")).schema)
 
 
 def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
@@ -75,6 +75,17 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
 
 
+def least_of_groups(rows: DataFrame, distance: int = 3) -> DataFrame:
+    """(fingerprint, least): the smallest ``id`` in the group of each fingerprint of ``rows`` (id, fingerprint)."""
+    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    groups = components(near_pairs(prints.select("fingerprint"), distance))
+    grouped = stored(prints.join(groups, prints.fingerprint == groups.node, "left")
+                     .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")), "groups")
+    # Summed up ahead and joined back: a window would gather a large group in one task.
+    least = stored(grouped.groupBy("group").agg(F.min("least").alias("least")), "group-ids")
+    return grouped.drop("least").join(least, "group").select("fingerprint", "least")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
                     distance: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``.
@@ -86,28 +97,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     Repeated rows give repeated rows; rows without an id are given their
     group's ``component_id``, which is NULL if no row of the group has an id.
     """
-    rows = stored(fingerprints(docs, id_column, text, shingle), "fingerprints")
-    prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    groups = components(near_pairs(prints.select("fingerprint"), distance))
-    grouped = stored(prints.join(groups, prints.fingerprint == groups.node, "left")
-                     .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")), "groups")
-    # Summed up ahead and joined back: a window would gather a large group in one task.
-    least = stored(grouped.groupBy("group").agg(F.min("least").alias("component_id")), "group-ids")
-    owners = grouped.join(least, "group").select("fingerprint", "component_id")
-    return (rows.join(owners, "fingerprint")
+    rows = stored(fingerprints(docs, F.col(id_column).cast("long"), text, shingle), "fingerprints")
+    return (rows.join(least_of_groups(rows, distance), "fingerprint")
             .select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    F.col("least").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
                          distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest id.
+    """``docs`` with exactly one row of each group: that with the smallest id, rows without an id last.
 
-    Of rows that repeat an id one stays. Rows without an id all stay: nothing
-    tells which of them another row repeats.
+    Rows that share an id, or have none, are told apart by 96 bits of hashes
+    of all their columns, so the choice is the same in every run.
     """
-    found = near_duplicates(docs, id_column, text, shingle, distance)
-    keep = found.where("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    named = docs.where(F.col(id_column).isNotNull())
-    return (named.join(keep, id_column, "left_semi").dropDuplicates([id_column])
-            .unionByName(docs.where(F.col(id_column).isNull())))
+    hashed = [docs[c] for c, kind in docs.dtypes if "map<" not in kind]
+    keyed = docs.withColumn("row_key", F.struct(
+        docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"),
+        F.xxhash64(*hashed).alias("hash"), F.hash(*hashed).alias("more")))
+    rows = stored(fingerprints(keyed, F.col("row_key"), text, shingle), "fingerprints")
+    keep = stored(least_of_groups(rows, distance).select(F.col("least").alias("row_key")).distinct(), "kept-rows")
+    # Equal rows shrink to one ahead of the join, so that many copies never meet in one task.
+    return keyed.dropDuplicates(["row_key"]).join(keep, "row_key", "left_semi").select(*docs.columns)

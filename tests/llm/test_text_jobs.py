@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from wagewise.llm import chats, importance, language_model, mixing, packing, quality_rules, simhash
 from wagewise.llm.shared import components, running_total, word_count
 
@@ -196,6 +197,18 @@ def test_resampling_separates_held_out_junk(spark):
     assert importance.keep_likely_good(docs, spark.createDataFrame([], labels.schema)).count() > 0
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_clean_texts_of_every_length_stay(spark, size):
+    docs, labels = (spark.read.parquet(f"{data_dir(size)}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = labels.where("doc_id % 5 = 0")
+    judged = importance.resample(docs.withColumn("n", word_count(F.col("text"))), labels.where("doc_id % 5 != 0"), ["doc_id", "n"])
+    rows = judged.select("doc.*", "kept").join(held_out, "doc_id").collect()
+    for low, high in ((20, 100), (100, 300), (300, 1_000), (1_000, 1_000_000)):
+        clean = [r.kept for r in rows if r.quality == 1 and low < r.n <= high]
+        assert clean and sum(clean) >= 0.99 * len(clean)
+    assert not any(r.kept for r in rows if r.quality == 0 and r.n > 20)
+
+
 def test_packing_places_every_word_once(docs, rows, empty):
     capacities = (64, 256, 1024)
     placed = packing.pack_documents(docs, word_count(F.col("text")), capacities=capacities, pool=60).collect()

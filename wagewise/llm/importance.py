@@ -2,8 +2,10 @@
 
 Two generative models of hashed n-grams are counted, one over texts labelled
 good and one over the whole corpus. A document's log weight is the log of the
-ratio of its likelihoods; adding Gumbel noise and taking the largest keys
-samples without replacement in proportion to the weights.
+ratio of its likelihoods for each word, times a fixed amount of evidence: a sum
+over all words would also sum up the models' errors, which are larger the
+smaller the corpus is, and reject long texts for them. Adding Gumbel noise and
+taking the largest keys samples without replacement in proportion to the weights.
 """
 
 from __future__ import annotations
@@ -80,14 +82,18 @@ def log_ratios(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text
     return np.log((target + smoothing) / (expected + smoothing)) if target.any() else np.zeros(3 * BUCKETS)
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
-    """Every row of ``docs`` in the struct ``doc``, with ``log_weight``; a text without words weighs 0."""
+def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text", neutral: int = 10) -> DataFrame:
+    """Every row of ``docs`` in the struct ``doc``, with ``log_weight``: the mean log ratio of its words.
+
+    Each text counts as if it had ``neutral`` more words that say nothing, so
+    a few words decide little. A text without words weighs 0.
+    """
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found, ends = ngrams(batch.column("text"))
-            weights = sums_by_text(model.value[found].sum(1), ends)
+            weights = sums_by_text(model.value[found].sum(1), ends) / (np.diff(ends, prepend=0) + neutral)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(weights)], ["doc", "log_weight"])
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[text].alias("text"))
@@ -95,24 +101,25 @@ def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
 
 
 def resample(docs: DataFrame, labels: DataFrame, keep: list[str], id_column: str = "doc_id", text: str = "text",
-             count: int | None = None, damping: float = 25.0, seed: int = 29) -> DataFrame:
+             count: int | None = None, evidence: float = 16.0, doubt: float = 0.7, seed: int = 29) -> DataFrame:
     """Judge every row of ``docs``: ``doc`` (its columns ``keep``), log_weight, key and kept.
 
     ``labels`` (id, quality) teaches what good text looks like; without good
-    labels every weight is 0. Log weights are divided by ``damping``, since
-    neighbouring n-grams repeat much of each other's evidence. ``count``
-    documents are kept, by default as many as are likely good: each counts as
-    its weight, but as one at most. Noise depends on the id and ``seed``, so
+    labels every weight is 0. A document's mean log ratio counts for
+    ``evidence`` words, however long it is. ``count`` documents are kept, by
+    default as many as are likely good: each counts as its weight, but as one
+    at most, and as one while its mean is no further than ``doubt`` below 0,
+    where clean texts lie whose language or subject has few examples. Noise depends on the id and ``seed``, so
     reruns agree; documents whose keys tie at the border stay together.
     """
     ratios = log_ratios(docs, labels.where("quality = 1"), id_column, text)
     scored = weigh(docs, ratios, text)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(f"doc.{id_column}")), F.lit(1 << 53)) + 0.5) / float(1 << 53)
-    keyed = stored(scored.withColumn("log_weight", F.col("log_weight") / damping)
+    keyed = stored(scored.withColumn("log_weight", F.col("log_weight") * evidence)
                    .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform)))
                    .withColumn("doc", F.struct(*(F.col(f"doc.{c}").alias(c) for c in keep))), "weights")
     if count is None:
-        count = round(keyed.agg(F.sum(F.least(F.lit(1.0), F.exp("log_weight")))).first()[0] or 0)
+        count = round(keyed.agg(F.sum(F.least(F.lit(1.0), F.exp(F.least(F.lit(0.0), F.col("log_weight") + evidence * doubt))))).first()[0] or 0)
     return keyed.withColumn("kept", F.col("key") >= kth_largest(keyed, "key", count))
 
 

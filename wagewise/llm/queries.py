@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import (chats, embeddings, importance, language_model, mixing, packing, quality_rules, repair,
-                          simhash, warc)
+from wagewise.llm import (chats, collocations, embeddings, importance, language_model, mixing, packing, quality_rules,
+                          repair, sharding, simhash, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in 16 shards of near equal size."""
+    return sharding.shard_documents(table(spark, folder, "documents"))

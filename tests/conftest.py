@@ -15,7 +15,7 @@ from wagewise.session import create_session
 
 TABLES = ["account_master", "txn_base", "balance_summary", "loan_facts", "salary_metrics",
           "score_fact", "credit_score", "check_signal", "monitor_tables", "report_users",
-          "user_group", "group_table"]
+          "user_group", "group_table", "small_loan", "payroll_order", "customer_register", "score_history_kept"]
 
 
 def data_dir(name: str) -> str:

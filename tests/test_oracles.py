@@ -60,6 +60,10 @@ CASES = [
     ("archive_run", statements.ARCHIVE_RUN_SQL),
     ("publish_scores", statements.PUBLISH_SCORES_SQL),
     ("backup_layer", statements.BACKUP_LAYER_SQL),
+    ("balance_at_salary", statements.BALANCE_AT_SALARY_SQL),
+    ("reconcile_rows", statements.RECONCILE_ROWS_SQL),
+    ("salary_survival", statements.SALARY_SURVIVAL_SQL),
+    ("score_history_rebuild_check", statements.SCORE_HISTORY_REBUILD_CHECK_SQL),
 ]
 
 

@@ -32,6 +32,16 @@ def test_publish_then_rerun_changes_nothing(spark, sf0001, tmp_path):
     assert publishing.released_runs(spark, layout) == [12]
 
 
+def test_a_second_release_of_a_run_does_not_release_the_next(spark, sf0001, tmp_path):
+    t, layout = Tables(spark, sf0001), publishing.Layout(str(tmp_path))
+    for _ in range(2):
+        publishing.set_signal(spark, layout, t.check_signal, "scoring", "publish", 1)
+        assert publishing.publish_scores(spark, t, 11, monthly_run(11).run_ts, layout)
+        assert not publishing.read_signal(publishing.current_signals(spark, layout, t.check_signal), "scoring", "publish")
+    assert not publishing.publish_scores(spark, t, 12, monthly_run(12).run_ts, layout)
+    assert publishing.released_runs(spark, layout) == [11]
+
+
 def test_previous_points_at_last_release_and_archive_is_immutable(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     layout = publishing.Layout(str(tmp_path))

@@ -10,15 +10,17 @@ read back.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.config import monthly_run, monthly_runs
-from wagewise.plans import (analytics, corrections, kpi, loading, outcomes, publishing, quality, reports, rescoring,
-                            salary_model, scoring, scoring_run)
+from wagewise.plans import (analytics, cohorts, corrections, kpi, loading, outcomes, payroll, people, publishing, quality,
+                            reconciliation, reports, rescoring, risk, salary_model, scoring, scoring_run)
 from wagewise.plans import score_history as sh
 from wagewise.session import job_dir
+from wagewise.sources import fs
 from wagewise.sources.tables import Tables
 
 # The batch's schedule: twelve monthly runs of 2024; run 12 is the latest.
@@ -31,6 +33,8 @@ RECENT = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 CORRECTED_RUN = 9
 # A salary counts as stopped without a credit from this date on.
 SALARY_SINCE = dt.date(2024, 11, 1)
+# Received salaries are known from here on; before, only what employers ordered.
+INCOME_SINCE = dt.date(2022, 1, 1)
 
 
 def _runs():
@@ -371,7 +375,10 @@ def daily_scoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     sh.backfill_score_history(spark, t.credit_score, runs, state)
     kpi.backfill_kpi_history(spark, kpi.kpi_log(spark, t, runs), runs, state)
-    scoring_run.scoring_run(spark, base_dir, monthly_run(LATEST_RUN + 1), state, timeout_s=0)
+    config = spark.createDataFrame([("yes", 12, None, None)],
+                                   "trailing_months string, trailing_months_period int, start_date date, end_date date")
+    run = scoring_run.configured_run(config, LATEST_RUN + 1, monthly_run(LATEST_RUN + 1).run_ts)
+    scoring_run.scoring_run(spark, base_dir, run, state, timeout_s=0)
     return sh.read_history(spark, state)
 
 
@@ -425,6 +432,81 @@ def salary_stop_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
                                           loading.load_loans(t.loan_facts, t.account_master), latest, SALARY_SINCE)
 
 
+def analysis_window_trial(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What scoring would give under every window of 1 to 24 months that ends in 2024."""
+    t = Tables(spark, base_dir)
+    return rescoring.window_trial(_received_credits(spark, t), _current_accounts(t), _runs())
+
+
+def score_history_rebuild_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts whose stored score history disagrees with a replay of all published runs."""
+    t = Tables(spark, base_dir)
+    return sh.check_rebuild(t.credit_score, t.score_history_kept, _runs())
+
+
+# --- payroll and lending ----------------------------------------------------------
+
+def balance_at_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each detected salary with what was left in the account before it."""
+    t = Tables(spark, base_dir)
+    return payroll.balance_at_salary(_detected(spark, t), _loaded_balances(t))
+
+
+def payroll_employer_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payroll order with the credit that it caused."""
+    t = Tables(spark, base_dir)
+    credits = _write_result(spark, _loaded_txn(t).where("dr_cr = 'C'").select("txn_id", "account_number", "tran_date", "amount"),
+                            "credits")
+    return payroll.match_payroll_orders(t.payroll_order, credits)
+
+
+def salary_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raise and cut in each account's salary since its first payroll order."""
+    t = Tables(spark, base_dir)
+    income = analytics.salary_income_monthly(_loaded_txn(t))
+    return payroll.salary_change_points(payroll.monthly_salaries(t.payroll_order, income, INCOME_SINCE))
+
+
+def default_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss rate of small loans by confidence, stored with the error on loans kept out of the fit."""
+    t, folder = Tables(spark, base_dir), job_dir(spark, "default_probability")
+    rates, report = risk.default_probability(risk.loans_with_confidence(t.small_loan, t.credit_score, _runs()))
+    rates.write.parquet(f"{folder}/rates")
+    fs.write_text(spark, f"{folder}/report.json", json.dumps(report))
+    return spark.read.parquet(f"{folder}/rates")
+
+
+def lending_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loan offers of the latest run within 40 % of all limits, with the loss to expect."""
+    latest = Tables(spark, base_dir).credit_score.where(F.col("run_seq") == LATEST_RUN)
+    return risk.lending_plan(latest, default_probability(spark, base_dir))
+
+
+def customer_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each customer code and the loans under the person's other codes."""
+    t = Tables(spark, base_dir)
+    return people.customer_links(t.customer_register, t.loan_facts)
+
+
+def reconcile_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction by which the extract and the table loaded from it differ, with the reason."""
+    t = Tables(spark, base_dir)
+    loaded, _ = loading.write_transactions(t.txn_base, job_dir(spark, "reconcile_rows"))
+    return reconciliation.reconcile_transactions(t.txn_base, loading.read_loaded_transactions(spark, loaded))
+
+
+def account_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated accounts active in both of any two months, from one stored sketch a month."""
+    folder = f"{job_dir(spark, 'account_retention')}/months"
+    cohorts.add_months(Tables(spark, base_dir).txn_base, folder)
+    return cohorts.retention(spark, folder)
+
+
+def salary_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of accounts still receiving their salary after each number of months, per segment."""
+    return cohorts.salary_survival(_detected(spark, Tables(spark, base_dir)), SALARY_SINCE)
+
+
 def monitor_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run-over-run score movement, also exported as the monitoring CSV."""
     from wagewise.sources.sinks import export_csv

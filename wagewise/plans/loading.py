@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagewise.functions import canonical_text, direction, month_start
@@ -135,6 +135,22 @@ def write_accounts(spark: SparkSession, account_master: DataFrame, state_dir: st
 
 # --- balances -------------------------------------------------------------
 
+def classify_balances(balance_summary: DataFrame) -> DataFrame:
+    """Distinct readings, and all without a balance, with a ``reason`` where they can't be loaded.
+
+    Readings of one account and day are dealt to one task once; they are compared and freed of repeats there.
+    """
+    keys = ["account_number", "tran_date"]
+    same_day = Window.partitionBy(*keys)
+    in_order = same_day.orderBy("balance")
+    balance = F.col("balance")
+    reason = (F.when(balance.isNull(), "balance_null")
+              .when(F.min("balance").over(same_day) != F.max("balance").over(same_day), "conflicting_balance"))
+    marked = balance_summary.select(*keys, "balance").select(
+        "*", reason.alias("reason"), F.lag("balance").over(in_order).eqNullSafe(balance).alias("repeated"))
+    return marked.where(balance.isNull() | ~F.col("repeated")).drop("repeated")
+
+
 def load_balances(balance_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, quarantine) for month-end balance readings.
 
@@ -142,31 +158,17 @@ def load_balances(balance_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats count once and an (account, date) holding two different balances is
     quarantined whole and not loaded.
     """
-    keys = ["account_number", "tran_date"]
-    rows = balance_summary.select(*keys, "balance")
-    present = rows.where(F.col("balance").isNotNull())
-    per_key = present.groupBy(*keys).agg(F.min("balance").alias("lo"), F.max("balance").alias("hi"))
-    loaded = per_key.where(F.col("lo") == F.col("hi")).select(*keys, F.col("lo").alias("balance"))
-    conflicts = per_key.where(F.col("lo") != F.col("hi")).select(*keys)
-    quarantine = (rows.where(F.col("balance").isNull())
-                  .withColumn("reason", F.lit("balance_null"))
-                  .unionByName(present.join(conflicts, keys, "left_semi").distinct()
-                               .withColumn("reason", F.lit("conflicting_balance"))))
-    return loaded, quarantine
+    rows = classify_balances(balance_summary)
+    return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")
 
 
 def write_balances(balance_summary: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Store loaded balances by month of reading, and the quarantine, in one job.
-
-    Both outputs come from one plan partitioned by status and month, so the
-    per-key reduction runs once; returns (loaded, quarantine) paths.
-    """
+    """Store loaded balances by month of reading, and the quarantine, in one pass; return (loaded, quarantine) paths."""
     root = f"{out_dir.rstrip('/')}/balances"
-    loaded, quarantine = load_balances(balance_summary)
-    out = (loaded.withColumn("reason", F.lit(None).cast("string")).withColumn("status", F.lit("loaded"))
-           .unionByName(quarantine.withColumn("status", F.lit("quarantined")))
+    out = (classify_balances(balance_summary)
+           .withColumn("status", F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined"))
            .withColumn("reading_month", month_start("tran_date")))
-    overwrite_table(out, root, ["status", "reading_month"])
+    overwrite_table(out.hint("rebalance", "status", "reading_month"), root, ["status", "reading_month"])
     return f"{root}/status=loaded", f"{root}/status=quarantined"
 
 

@@ -199,13 +199,16 @@ def publish_scores(spark: SparkSession, tables, run_seq: int, run_ts: dt.datetim
 
     With the flag unset nothing is written. After publishing, the flag is
     cleared (unless the caller clears it later), so a rerun changes nothing.
+    That also holds when a published run is released again: the flag that
+    this call acted on never stays to release a later run.
     """
     initial = tables.check_signal
     if not read_signal(current_signals(spark, layout, initial), module, task):
         return False
     publish_run(spark, tables, run_seq, run_ts, layout)
     if clear_flag:
-        clear_release(spark, layout, initial, run_seq, module, task)
+        reset_signal(spark, layout, initial, module, task)
+        fs.write_text(spark, layout.cleared(run_seq), "1")
     return True
 
 

@@ -211,8 +211,8 @@ def orphan_references(tables) -> DataFrame:
 def duplicate_key_report(tables) -> DataFrame:
     """Every key occurring in two or more rows of a raw table, with its distinct versions.
 
-    Rows are first collapsed to distinct rows with their multiplicity (exact
-    repeats combine on the map side), then counted per key.
+    Rows are dealt by key once; there they are collapsed to distinct rows with
+    their multiplicity and then counted per key, without a second shuffle.
     """
     specs = [("account_master", tables.account_master, [F.col("account_number")]),
              ("txn_base", tables.txn_base, [F.col("txn_id")]),
@@ -225,11 +225,10 @@ def duplicate_key_report(tables) -> DataFrame:
         else:
             key = F.concat(key_cols[0].cast("string"), F.lit("|"), F.date_format(key_cols[1], "yyyy-MM-dd"))
         present = reduce(lambda a, b: a & b, [c.isNotNull() for c in key_cols])
-        distinct_rows = (df.where(present).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-                         .withColumn("key_value", key))
-        parts.append(distinct_rows.groupBy("key_value")
+        distinct_rows = (df.where(present).repartition(*key_cols).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(distinct_rows.groupBy(*key_cols)
                      .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-                     .where(F.col("rows") >= 2)
+                     .where(F.col("rows") >= 2).withColumn("key_value", key)
                      .select(F.lit(name).alias("table_name"), "key_value", "rows", "versions",
                              (F.col("versions") > 1).alias("conflicting")))
     return _union(parts)

@@ -244,3 +244,29 @@ def score_history_churn(versions: DataFrame, runs: list[RunSpec]) -> DataFrame:
             .select(seq_of[F.col("i")].alias("run_seq"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("inserted", "rescored", "evicted", "size")]))
+
+
+# --- audit of a stored history ------------------------------------------------------
+
+def check_rebuild(credit_score: DataFrame, stored: DataFrame, runs: list[RunSpec], tolerance: float = 0.005) -> DataFrame:
+    """Accounts of a stored history that disagree with a replay of all published runs.
+
+    ``status`` is ``repeated`` (several stored rows), ``missing`` (only in the
+    replay), ``extra`` (only stored) or ``different``, with the names of all
+    differing columns. Averages may differ by ``tolerance``. Nothing is changed.
+    """
+    values = HISTORY_COLUMNS[1:]
+    replay = (score_history_versions(credit_score, runs).where(F.col("run_seq") == runs[-1].run_seq)
+              .select("account_number", F.struct(*values).alias("replayed")))
+    kept = stored.groupBy("account_number").agg(F.count(F.lit(1)).alias("stored_rows"), F.max(F.struct(*values)).alias("kept"))
+
+    def differs(column: str):
+        a, b = F.col(f"replayed.{column}"), F.col(f"kept.{column}")
+        return ~a.eqNullSafe(b) & (F.coalesce(F.abs(a - b) > tolerance, F.lit(True)) if column.startswith("avg_") else F.lit(True))
+
+    names = F.sort_array(F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in values))))
+    status = (F.when(F.col("stored_rows") > 1, "repeated").when(F.col("kept").isNull(), "missing")
+              .when(F.col("replayed").isNull(), "extra").when(F.size("names") > 0, "different"))
+    return (replay.join(kept, "account_number", "full").withColumn("names", names).withColumn("status", status)
+            .where("status IS NOT NULL")
+            .select("account_number", "status", F.when(F.col("status") == "different", F.col("names")).alias("differing_columns")))

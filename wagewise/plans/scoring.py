@@ -86,11 +86,21 @@ def filter_accounts(current_accounts: DataFrame, detected: DataFrame, start, end
             .join(credits, "account_number", "inner"))
 
 
+def monthly_balances(balances: DataFrame) -> DataFrame:
+    """(account_number, tran_date, balance, readings): each month's balances added up, under its first day."""
+    return (balances.groupBy("account_number", month_start("tran_date").alias("tran_date"))
+            .agg(F.sum("balance").alias("balance"), F.count("balance").alias("readings")))
+
+
 def build_score_fact(eligible: DataFrame, metrics: DataFrame, balances: DataFrame, loan_facts: DataFrame,
                      start, end, by: tuple[str, ...] = ACCOUNT) -> DataFrame:
-    """Scoring fact: salary metrics, product, average window balance and has-loan flag."""
+    """Scoring fact: salary metrics, product, average window balance and has-loan flag.
+
+    ``balances`` are readings, or sums of ``readings`` readings each.
+    """
+    readings = F.sum("readings") if "readings" in balances.columns else F.count("balance")
     bal = (in_window(balances, start, end).groupBy(*by)
-           .agg(F.avg(F.col("balance").cast("double")).alias("avg_balance")))
+           .agg((F.sum("balance").cast("double") / readings).alias("avg_balance")))
     borrowers = (loan_facts.where(F.col("customer_code").isNotNull()).select("customer_code").distinct()
                  .withColumn("_loan", F.lit(1)))
     return (eligible.join(metrics, list(by), "left")
@@ -111,32 +121,33 @@ def assign_segments(fact: DataFrame) -> DataFrame:
     return fact.select("account_number", "avg_salary", salary_segment(F.col("avg_salary")).alias("segment"))
 
 
-def score_accounts(fact: DataFrame, detected: DataFrame, start, end, window_months: int = 12,
-                   weights: tuple[str, str] = ("0.5", "0.5"), by: tuple[str, ...] = ACCOUNT) -> DataFrame:
-    """Confidence percentage and average salary per account, both exact and rounded half up.
+def exact_scores(total: Column, credits: Column, salary_months: Column, lowest: Column, highest: Column,
+                 window_months: Column, weights: tuple[str, str] = ("0.5", "0.5")) -> tuple[Column, Column]:
+    """average_salary and confidence_percentage from what a window holds, exact and rounded half up.
 
     All arithmetic is on integers (amounts in cents), so rounding never
     depends on binary floating point.
     """
+    whole = lambda c: c.cast("decimal(38,0)")
+    # Integer division: a decimal one would round to a few places before the floor.
+    halves_up = lambda a, b: whole(F.call_function("div", 2 * a + b, 2 * b)) / 100
     w1, w2 = Fraction(weights[0]), Fraction(weights[1])
-    sums = (in_window(detected, start, end).groupBy(*by)
-            .agg((F.sum("amount") * 100).cast("decimal(38,0)").alias("_s"),
-                 F.count(F.lit(1)).cast("decimal(38,0)").alias("_n")))
-    m = F.least(F.col("salary_months"), F.lit(window_months)).cast("decimal(38,0)")
-    lo = (F.col("min_salary") * 100).cast("decimal(38,0)")
-    hi = (F.col("max_salary") * 100).cast("decimal(38,0)")
     a1, b1, a2, b2 = w1.numerator, w1.denominator, w2.numerator, w2.denominator
-    # hundredths of a percent = 10000 * (w1 * m / W + w2 * lo / hi) = N / D
-    num = F.lit(10000 * a1 * b2) * m * hi + F.lit(10000 * a2 * b1 * window_months) * lo
-    den = F.lit(b1 * b2 * window_months) * hi
+    months, lo, hi = whole(window_months), whole(lowest * 100), whole(highest * 100)
+    # hundredths of a percent = 10000 * (w1 * months paid / months + w2 * lo / hi) = num / den
+    num = F.lit(10000 * a1 * b2) * whole(F.least(salary_months, window_months)) * hi + F.lit(10000 * a2 * b1) * months * lo
+    den = F.lit(b1 * b2) * months * hi
+    return (halves_up(whole(total * 100), whole(credits)).cast("decimal(18,2)").alias("average_salary"),
+            halves_up(num, den).cast("decimal(5,2)").alias("confidence_percentage"))
+
+
+def score_accounts(fact: DataFrame, detected: DataFrame, start, end, window_months: int = 12,
+                   weights: tuple[str, str] = ("0.5", "0.5"), by: tuple[str, ...] = ACCOUNT) -> DataFrame:
+    """Confidence percentage and average salary per account."""
+    sums = in_window(detected, start, end).groupBy(*by).agg(F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
     scored = fact.select(*by, "salary_months", "min_salary", "max_salary").join(sums, list(by), "inner")
-    # Integer division: a decimal one would round to a few places before the floor.
-    return scored.withColumn("_num", num).withColumn("_den", den).select(
-        *by,
-        (F.expr("(2 * _s + _n) div (2 * _n)").cast("decimal(38,0)") / 100).cast("decimal(18,2)")
-        .alias("average_salary"),
-        (F.expr("(2 * _num + _den) div (2 * _den)").cast("decimal(38,0)") / 100).cast("decimal(5,2)")
-        .alias("confidence_percentage"))
+    return scored.select(*by, *exact_scores(F.col("_s"), F.col("_n"), F.col("salary_months"), F.col("min_salary"),
+                                            F.col("max_salary"), F.lit(window_months), weights))
 
 
 MONITOR_CATEGORIES = ["new", "dropped", "raised", "lowered", "unchanged"]

@@ -28,18 +28,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file atomically enough for a marker: write, then rename."""
+def write_text(spark: SparkSession, path: str, text: str, existing: str = "keep") -> None:
+    """Create a small file that readers see whole: write, then rename.
+
+    ``existing`` says what happens to a file that is there already: ``keep``
+    it, as markers want, ``replace`` it, or raise an ``error``.
+    """
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
+    if fs.exists(p) and existing == "replace":
+        fs.delete(p, False)
+    if fs.exists(p) or not fs.rename(tmp, p):
         fs.delete(tmp, False)
-        return
-    fs.rename(tmp, p)
+        if existing != "keep":
+            raise FileExistsError(path)
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -733,3 +733,58 @@ REPUBLISH_CORRECTED_RUN_SQL = _score_history_sql(12, f"""(
   SELECT run_seq, account_number, average_salary, confidence_percentage FROM credit_score WHERE run_seq <> 9
   UNION ALL SELECT 9, account_number, average_salary, confidence_percentage
   FROM ({_for_run(SCORE_ACCOUNTS_SQL, 9)}))""")
+
+BALANCE_AT_SALARY_SQL = f"""WITH {_DETECTED_CTE},
+{_BALANCES_CTE}
+SELECT d.txn_id, d.account_number, d.tran_date, d.amount, lb.tran_date AS balance_date, lb.balance
+FROM detected d ASOF LEFT JOIN lb ON d.account_number = lb.account_number AND d.tran_date > lb.tran_date"""
+
+SCORE_HISTORY_REBUILD_CHECK_SQL = f"""
+WITH r AS ({SCORE_HISTORY_SQL}),
+     k AS (SELECT *, count(*) OVER (PARTITION BY account_number) AS n FROM score_history_kept
+           QUALIFY row_number() OVER (PARTITION BY account_number ORDER BY this_run_date) = 1),
+     j AS (SELECT coalesce(r.account_number, k.account_number) AS account_number, k.n, r.account_number AS replayed,
+                  list_sort(list_filter([{", ".join(
+                      f"CASE WHEN r.{c} IS DISTINCT FROM k.{c} THEN '{c}' END"
+                      for c in (*_CP_SLOT_NAMES, *_LIMIT_SLOT_NAMES, *_DATE_SLOT_NAMES))},
+                      {", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM k.{c} AND NOT coalesce(abs(r.{c} - k.{c}) <= 0.005, false) THEN '{c}' END"
+                                 for c in ("avg_cp", "avg_limit"))}], lambda x: x IS NOT NULL)) AS names
+           FROM r FULL JOIN k ON r.account_number = k.account_number)
+SELECT account_number, status, CASE WHEN status = 'different' THEN names END AS differing_columns
+FROM (SELECT *, CASE WHEN n > 1 THEN 'repeated' WHEN n IS NULL THEN 'missing' WHEN replayed IS NULL THEN 'extra'
+                     WHEN len(names) > 0 THEN 'different' END AS status FROM j)
+WHERE status IS NOT NULL"""
+
+RECONCILE_ROWS_SQL = f"""WITH {_LOADED_TXN_CTE},
+s AS (SELECT txn_id, count(*) AS source_rows, sum(coalesce(amount, 0)) AS amount,
+             count(DISTINCT row(account_number, tran_date, posted_at, amount, dr_cr, tran_code, narration, channel, is_salary)) AS versions,
+             min(dr_cr) AS dr_cr FROM txn_base GROUP BY txn_id)
+SELECT txn_id, reason, source_rows, loaded_rows, amount_diff FROM (
+  SELECT s.txn_id, CASE WHEN l.txn_id IS NULL THEN 'invalid' WHEN versions > 1 THEN 'corrected' WHEN source_rows > 1 THEN 'repeated'
+                        WHEN s.dr_cr <> l.dr_cr THEN 'normalised' END AS reason,
+         source_rows, (l.txn_id IS NOT NULL)::INT AS loaded_rows, (s.amount - coalesce(l.amount, 0))::DECIMAL(28,2) AS amount_diff
+  FROM s LEFT JOIN loaded l ON s.txn_id = l.txn_id)
+WHERE reason IS NOT NULL"""
+
+SALARY_SURVIVAL_SQL = f"""WITH {_DETECTED_CTE},
+a AS (SELECT date_diff('month', min(salary_month), max(salary_month)) + 1 AS months, max(salary_month) < DATE '2024-11-01' AS over,
+             sum(amount) AS total, count(*) AS n FROM detected GROUP BY account_number),
+g AS (SELECT months, over, CASE WHEN total < 25000 * n THEN 'A' WHEN total < 50000 * n THEN 'B' WHEN total < 100000 * n THEN 'C'
+                                ELSE 'D' END AS segment FROM a),
+m AS (SELECT segment, unnest(range(1, max(months) + 1)) AS month_no FROM g GROUP BY segment),
+t AS (SELECT m.segment, month_no, count(*) AS at_risk, count(*) FILTER (WHERE over AND months = month_no) AS ended
+      FROM m JOIN g ON m.segment = g.segment AND months >= month_no GROUP BY ALL)
+SELECT segment, month_no::INT AS month_no, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY segment ORDER BY month_no) AS survival FROM t"""
+
+# Earliest posting of each salary transaction; the moments at which salaries arrived; those without one in the next 45 days.
+SALARY_ARRIVAL_ALERTS_SQL = """
+WITH a AS (SELECT account_number, min(posted_at) AS posted FROM txn_base
+           WHERE is_salary = 1 AND account_number IS NOT NULL AND amount > 0 AND upper(trim(dr_cr)) IN ('C', 'CR')
+           GROUP BY account_number, txn_id),
+     m AS (SELECT account_number, posted, count(*) AS n FROM a GROUP BY ALL),
+     r AS (SELECT account_number, posted, sum(n) OVER w AS arrivals, lead(posted) OVER w AS later FROM m
+           WINDOW w AS (PARTITION BY account_number ORDER BY posted))
+SELECT account_number, posted AS last_arrival, posted + INTERVAL 1080 HOUR AS alert_at, arrivals::BIGINT AS arrivals FROM r
+WHERE arrivals >= 3 AND coalesce(later > posted + INTERVAL 1080 HOUR, true)
+  AND posted + INTERVAL 1080 HOUR < least(TIMESTAMP '2025-01-01', (SELECT max(posted_at) FROM txn_base))"""

@@ -3,10 +3,12 @@
 import base64
 import hashlib
 import io
+import itertools
 import os
 import random
 import zlib
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from wagewise.llm import embeddings, queries, repair, warc
+from wagewise.llm import embeddings, files, queries, repair, warc
 
 PAGES = "page_id long, url string, html string, refers_to long, sha1 string"
 
@@ -109,13 +111,13 @@ def test_token_shards_hold_the_corpus_in_order(spark, tokenizer, tmp_path):
     assert repair.read_shards(none).count() == 0
 
 
-def test_sequences_are_packed_by_tokens(spark, tokenizer, tmp_path, monkeypatch):
+def test_sequences_are_packed_by_tokens_with_their_end(spark, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer))
     texts = [*ODD_TEXTS, "unforeseeable circumstances, " * 3_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     plain = Tokenizer.from_file(tokenizer)
-    expected = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    expected = {i: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
     for placed in (queries.packed_sequences(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
         found, filled = Counter(), Counter()
         for r in placed.collect():
@@ -151,3 +153,22 @@ def test_vector_groups_equal_brute_force(spark):
         got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embeddings.near_duplicates(frame, block=block).collect()}
         assert got == expected
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_every_letter_is_encoded_as_by_the_tokenizer():
+    """Every assigned character alone, inside words and beside marks, many in one batch with plain words."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), repair.WordEncoder(path, most=5_000)
+    shapes = itertools.cycle(["a{}b", "{}", "{}.", "x{}", "{}9", "{}'s", ".{}", "{}{}", "plain {} words"])
+    characters = [c for c in map(chr, range(0x110000)) if category(c) not in ("Cn", "Cs", "Co")]
+    texts = [" ".join(next(shapes).replace("{}", c) for c in characters[k:k + 50]) for k in range(0, len(characters), 50)]
+    texts += ["a <|endoftext|>b <|ENDOFTEXT|>", "x<|startoftext|> It'S", "", None, "a\xa0b\x85c \u0301d"]
+    for batch in (texts[:1000], texts[1000:]):
+        for text, ids in zip(batch, encoder.encode(pa.array(batch)), strict=True):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_places_are_named_as_arrow_names_them(spark, tmp_path):
+    assert files.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b" and files.arrow_uri("hdfs://host:9000/x") == "hdfs://host:9000/x"
+    assert files.arrow_uri("file:/tmp/x") == "file:///tmp/x"
+    assert files.shared(spark, str(tmp_path)) == f"file://{tmp_path}"

@@ -22,12 +22,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched, islice
 from typing import BinaryIO
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,23 +42,35 @@ from wagewise.session import job_dir
 MAGIC = b"REPAIR01"
 
 
+#: What the tokenizer takes apart ahead of its merges: short forms, runs of letters, single digits, runs of anything else.
+#: Each of these parts ends in a token with an end mark. Line ends part the words of a list.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that lower-cases and never joins words over white space.
+    """Encodes texts with a tokenizer that lower-cases them and merges nothing beyond the ``PARTS`` of a word.
 
-    Every different word is encoded once; up to ``most`` are remembered.
-    Punctuation that ends a word is a token sequence of its own, so words are
-    remembered without it.
+    Every different word of a batch is looked up once, and every different part
+    of unknown words is encoded once. Up to ``most`` words and as many parts are
+    remembered, about 50 MB.
     """
 
-    def __init__(self, path: str, most: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, most: int = 100_000):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Parts need not be taken apart again.
+        self.of_parts = Tokenizer.from_file(path)
+        self.of_parts.normalizer = normalizers.Lowercase()
+        self.of_parts.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.most = most
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of every text, without special tokens; a NULL text has none."""
@@ -70,38 +85,42 @@ class WordEncoder:
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
         """Word number of every word, ids of each different word and how many, and the end of each text's words."""
-        codes, distinct, ends = words(pc.ascii_lower(texts))
-        ids = list(map(self.known.get, distinct))
-        new = {word: k for k, word in enumerate(distinct) if ids[k] is None}
-        parts = []
-        for word in new:
-            stem = word.rstrip(".,;:!?")
-            parts.append((stem, word[len(stem):]) if stem and stem[-1].isalnum() else (word, ""))
-        known = self.learn({part for pair in parts for part in pair})
-        found = {word: known[stem] + known[tail] for word, (stem, tail) in zip(new, parts)}
-        for word, k in new.items():
-            ids[k] = found[word]
-        if len(self.known) < self.most:
-            self.known.update(found)
+        # Tokens such as an end mark are found in texts as they are written, so their words stay whole.
+        marked = any(pc.any(pc.match_substring(texts, token)).as_py() for token in self.added)
+        codes, distinct, ends = words(texts if marked else pc.ascii_lower(texts))
+        ids = list(map(self.words.get, distinct))
+        new = [k for k, found in enumerate(ids) if found is None]
+        room = max(0, self.most - len(self.words))
+        for k, found in zip(new, self.learn([distinct[k].lower() if marked and distinct[k].isascii() else distinct[k] for k in new])):
+            ids[k] = found
+        if marked:
+            for k, word in enumerate(distinct):
+                if any(token in word for token in self.added):
+                    ids[k] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not marked:
+            self.words.update((distinct[k], ids[k]) for k in new[:room])
         return codes, ids, np.fromiter(map(len, ids), np.int64, len(ids)) // 4, ends
 
-    def learn(self, parts: set[str]) -> dict[str, bytes]:
-        """Ids, as bytes, of all ``parts``."""
-        new = parts - self.known.keys()
-        encode = lambda texts: [np.array(e.ids, "<u4") for e in
-                                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # Letters alone make one token sequence with an end mark, so many such words are encoded as one text.
-        letters = [w for w in new if w.lower().isalpha()]
-        others = list(new.difference(letters))
-        found = {w: ids.tobytes() for w, ids in zip(others, encode(others))}
-        groups = [letters[i:i + 1_000] for i in range(0, len(letters), 1_000)]
-        for group, ids in zip(groups, encode([" ".join(g) for g in groups])):
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            found.update((w, ids[a:b].tobytes()) for w, a, b in zip(group, [0, *ends], ends, strict=False))
-        if len(self.known) < self.most:
-            self.known.update(found)
-            return self.known
-        return found | {w: self.known[w] for w in parts - new}
+    def learn(self, new: list[str]) -> Iterator[bytes]:
+        """Ids, as bytes, of each of the words ``new``."""
+        # Composed and with small letters as the tokenizer has them: both can turn a letter into a letter and a mark.
+        found = PARTS.findall(normalize("NFC", "\n".join(new)).replace("\u0130", "i\u0307"))
+        known = self.encode_parts(set(found).difference(self.parts, "\n"))
+        start = 0
+        for at in [*(k for k, part in enumerate(found) if part == "\n"), len(found)][:len(new)]:
+            yield b"".join([known[part] if part in known else self.parts[part] for part in found[start:at]])
+            start = at + 1
+        self.parts.update(islice(known.items(), max(0, self.most - len(self.parts))))
+
+    def encode_parts(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids, as bytes, of each of ``parts``, of which a thousand are encoded as one text."""
+        found: dict[str, bytes] = {}
+        groups = list(batched(parts, 1_000))
+        encoded = self.of_parts.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, ids in zip(groups, (np.array(e.ids, "<u4") for e in encoded)):
+            raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_part[ids]) + 4).tolist()
+            found.update((part, raw[a:b]) for part, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
+        return found
 
     @property
     def size(self) -> int:
@@ -301,8 +320,11 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, id_column: str =
                                          pa.schema([("path", pa.string()), ("part", pa.int64()), ("tokens", pa.int64())]))
 
     os.stat(tokenizer)
+    folder = files.shared(docs.sparkSession, folder)
+    # Rows of one id, or without any, are spread by their texts.
+    order = [F.col("id"), F.xxhash64("text")]
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    return stored(rows.repartitionByRange("id").sortWithinPartitions("id")
+    return stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                   .mapInArrow(write, "path string, part long, tokens long"), "shards")
 
 

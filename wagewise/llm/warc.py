@@ -77,6 +77,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     NULL url too. Pages without an id are responses. Each task writes archives
     of its own of about ``most`` bytes.
     """
+    folder = files.shared(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
     keys = stored(rows.select("id", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("size"))

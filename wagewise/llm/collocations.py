@@ -23,6 +23,8 @@ from wagewise.llm.shared import pieces, stored, words
 
 #: Slots of the map of surviving phrases that every task gets: 16 MB, however large the corpus.
 SLOTS = 1 << 27
+#: Bytes of text that are taken apart at once. Each word takes about 200 bytes on the way.
+PIECE = 2_500_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -110,7 +112,7 @@ def survivors(rows: DataFrame, least: int, longest: int, capacity: int) -> tuple
     parts = int(longest * most / least / capacity) + 1
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             hashes, counts = np.unique(np.concatenate([h for _, _, h in Phrases(batch, longest).by_length()]),
                                        return_counts=True)
             part, keys = placed(hashes, parts)
@@ -149,7 +151,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, text: str
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             phrases = Phrases(batch, longest)
             names = np.array([*phrases.words, ""], object)
             totals = np.bincount(phrases.lang[phrases.inside], minlength=len(phrases.langs))

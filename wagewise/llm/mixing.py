@@ -55,41 +55,42 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), epoch
 def mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source",
         weights: Sequence[float] = (1, 2, 3), epochs: int = 3, quality: Column | None = None,
         seed: int = 17) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies, taken) of every row of ``docs``.
+    """(doc_id, size, source_size, target, taken, copies, source, row_hash) of every row of ``docs``.
 
     ``copies`` tells how often the mix takes the document and ``taken`` its
     words, repeats counted. The last document of a source's sample is taken if
     at least half of it fits, so a source misses its target by half a document
-    at most. Draws depend on the id and ``seed`` only: reruns agree. NULL and
+    at most. Draws depend on id, text and ``seed`` only: reruns agree, also for
+    repeated and missing ids, and equal rows are interchangeable. NULL and
     empty texts have size 0 and are taken with their epoch. A NULL source is a
     source of its own.
     """
     quality = symbol_quality(F.col(text)) if quality is None else quality
     rows = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"),
-                              word_count(F.col(text)).alias("size"), quality.cast("double").alias("quality")), "sizes")
+                              word_count(F.col(text)).alias("size"), quality.cast("double").alias("quality"),
+                              F.xxhash64(id_column, text).alias("row_hash")), "sizes")
     targets = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, epochs),
                      "targets")
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) + 0.5) / float(1 << 53)
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "row_hash"), F.lit(1 << 53)) + 0.5) / float(1 << 53)
     keyed = (rows.join(targets, rows.source.eqNullSafe(targets.source)).drop(targets.source)
              .withColumn("draw", -F.log(uniform) / F.greatest("quality", F.lit(1e-9))))
-    placed = running_total(keyed, "size", [F.col("draw"), F.col("doc_id")], by="source_rank")
+    placed = running_total(keyed, "size", [F.col("draw"), F.col("doc_id"), F.col("row_hash")], by="source_rank")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - whole * F.col("source_size")
     copies = whole + (F.col("before") + F.col("size") / 2 <= rest).cast("long") * (rest > 0).cast("long")
     return (placed.withColumn("copies", F.least(copies, F.lit(epochs)).cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "copies", "source", "row_hash"))
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix`` takes it.
 
-    Rows that share an id, or have none, are taken equally often: as often as
-    the luckiest of them.
+    Rows that agree in id and text are taken equally often: as often as the
+    luckiest of them.
     """
-    copies = (mix(docs, id_column, **options).groupBy(F.col("doc_id").alias("mix_id"))
-              .agg(F.max("copies").alias("mix_copies")).where("mix_copies > 0"))
+    copies = (mix(docs, id_column, text, **options).groupBy("row_hash").agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.xxhash64(docs[id_column], docs[text]).alias("row_hash"))
     # The decisions grow with the corpus, so they are merged at every size and never broadcast.
-    return (docs.join(copies.hint("merge"), docs[id_column].eqNullSafe(copies.mix_id))
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "mix_copies")).alias("mix_copy"))
-            .drop("mix_copy"))
+    return (rows.join(copies.hint("merge"), "row_hash")
+            .select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.llm import (chats, collocations, embeddings, importance, language_model, mixing, packing, quality_rules,
@@ -20,9 +20,16 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def tokens_with_end(text: Column) -> Column:
+    """Room that a document takes in a training sequence: its token ids and the end id."""
+    return repair.token_count(text, tokenizer_file()) + 1
+
+
 def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document under limits that follow its language and source."""
-    return quality_rules.rate(table(spark, folder, "documents"), ["doc_id"]).select("doc.doc_id", "*").drop("doc")
+    rated = quality_rules.rate(table(spark, folder, "documents"), ["doc_id"])
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return rated.select("doc.doc_id", *first, *(c for c in rated.columns if c not in ("doc", *first)))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +48,14 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels without those of toxic documents, which are no example of good text whatever their quality."""
+    return table(spark, folder, "labels").where("NOT toxic <=> 1")
+
+
 def likely_good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weight of every document and whether resampling keeps it."""
-    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "labels"), ["doc_id"]).select(
+    return importance.resample(table(spark, folder, "documents"), clean_labels(spark, folder), ["doc_id"]).select(
         "doc.doc_id", "log_weight", "key", "kept")
 
 
@@ -54,7 +66,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in the training sequences."""
-    return packing.pack_documents(table(spark, folder, "documents"), repair.token_count(F.col("text"), tokenizer_file()))
+    return packing.pack_documents(table(spark, folder, "documents"), tokens_with_end(F.col("text")))
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,23 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagewise.session import job_dir
+from wagewise.operators.components import components, stored
+
+__all__ = ["components", "pieces", "running_total", "stored", "sums_by_text", "word_count", "words"]
 
 #: White space that parts words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Cuts the lineage: later steps reread the files instead of computing the
-    rows again, also after an executor is lost.
-    """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words, as BIGINT; a NULL text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -52,35 +43,6 @@ def running_total(df: DataFrame, amount: str, order: Sequence[Column], by: str |
             .drop("slice", "slice_start", "slice_before"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of ``links`` (a, b): every node with the smallest node it reaches.
-
-    Alternates two steps until nothing changes: each node hangs its larger
-    neighbours, then its smaller ones, on the smallest node it knows. The
-    links shrink to one star for each component in a few rounds, whatever a
-    component's size, and never leave the cluster.
-    """
-    def hang(pairs: DataFrame) -> DataFrame:
-        low = pairs.groupBy("node").agg(F.min("other").alias("low"))
-        return pairs.join(low, "node")
-
-    stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-                   .distinct(), "links")
-    state = None
-    while True:
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return stars.select("node", F.col("other").alias("component")).union(
-                stars.select("other", "other").distinct())
-        state = now
-        both = stars.union(stars.select("other", "node"))
-        large = (hang(both).where("other > node")
-                 .select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct())
-        small = hang(large)
-        stars = stored(small.select("node", F.col("low").alias("other"))
-                       .union(small.where("other != low").select("other", "low")).distinct(), "links")
-
-
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``most`` bytes in each piece (one value may hold more)."""
     for batch in batches:

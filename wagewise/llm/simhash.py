@@ -111,10 +111,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     of all their columns, so the choice is the same in every run.
     """
     hashed = [docs[c] for c, kind in docs.dtypes if "map<" not in kind]
-    keyed = docs.withColumn("row_key", F.struct(
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[text].alias("text"), F.struct(
         docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"),
-        F.xxhash64(*hashed).alias("hash"), F.hash(*hashed).alias("more")))
-    rows = stored(fingerprints(keyed, F.col("row_key"), text, shingle), "fingerprints")
+        F.xxhash64(*hashed).alias("hash"), F.hash(*hashed).alias("more")).alias("row_key"))
+    rows = stored(fingerprints(keyed, F.col("row_key"), "text", shingle), "fingerprints")
     keep = stored(least_of_groups(rows, distance).select(F.col("least").alias("row_key")).distinct(), "kept-rows")
     # Equal rows shrink to one ahead of the join, so that many copies never meet in one task.
-    return keyed.dropDuplicates(["row_key"]).join(keep, "row_key", "left_semi").select(*docs.columns)
+    return keyed.dropDuplicates(["row_key"]).join(keep, "row_key", "left_semi").select("doc.*")

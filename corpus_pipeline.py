@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.llm import importance, mixing, packing, quality_rules, repair, simhash
-from wagewise.llm.queries import tokenizer_file
+from wagewise.llm import importance, mixing, packing, quality_rules, simhash
+from wagewise.llm.queries import clean_labels, tokens_with_end
 from wagewise.llm.shared import stored
 
 
 def classify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that importance resampling takes for good text."""
-    return importance.keep_likely_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return importance.keep_likely_good(docs, clean_labels(spark, folder))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
-    return packing.pack_documents(docs, repair.token_count(F.col("text"), tokenizer_file()))
+    return packing.pack_documents(docs, tokens_with_end(F.col("text")))
 
 
 #: Each stage takes (spark, documents, folder of tables); all but the last return documents again.

@@ -25,6 +25,8 @@ from wagewise.llm.shared import pieces, stored, words
 SLOTS = 1 << 27
 #: Bytes of text that are taken apart at once. Each word takes about 200 bytes on the way.
 PIECE = 2_500_000
+#: Counted phrases that a task holds before it hands them on.
+MOST_HELD = 600_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
@@ -150,7 +152,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, text: str
     bits, parts = survivors(rows, least, longest, capacity)
     known = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        keys = ["lang", "length", "phrase"]
+        return (pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum")])
+                .select([*keys, "n_sum"]).rename_columns([*keys, "n"]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in pieces(batches, "text", PIECE):
             phrases = Phrases(batch, longest)
             names = np.array([*phrases.words, ""], object)
@@ -162,10 +170,15 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, text: str
                 at, counts = phrases.number(at[(known.value[place >> 3] >> (place & 7) & 1).astype(bool)], length)
                 text = [" ".join(p) for p in zip(*(names[phrases.codes[at + step]] for step in range(length)))]
                 found.append(([phrases.langs[k] for k in phrases.lang[at]], [length] * len(at), text, counts))
-            for langs, lengths, text, counts in found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs, pa.string()), pa.array(lengths, pa.int32()), pa.array(text, pa.string()),
-                     pa.array(counts, pa.int64())], ["lang", "length", "phrase", "n"])
+            held += [pa.table({"lang": pa.array(langs, pa.string()), "length": pa.array(lengths, pa.int32()),
+                               "phrase": pa.array(text, pa.string()), "n": pa.array(counts, pa.int64())})
+                     for langs, lengths, text, counts in found]
+            if sum(t.num_rows for t in held) > MOST_HELD:
+                held = [summed(held)]
+                if held[0].num_rows > MOST_HELD // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from summed(held).to_batches()
 
     return (rows.mapInArrow(count, "lang string, length int, phrase string, n long")
             .groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")).where(f"length = 0 OR n >= {int(least)}"))

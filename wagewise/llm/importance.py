@@ -22,6 +22,8 @@ from wagewise.llm.shared import pieces, running_total, stored, sums_by_text, wor
 
 #: Buckets of each of the three kinds of n-grams.
 BUCKETS = 1 << 15
+#: Bytes of text that a task looks at together; n-grams take some fifteen times as much.
+PIECE = 3_000_000
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +65,7 @@ def log_ratios(docs: DataFrame, good: DataFrame, id_column: str = "doc_id", text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 3 * BUCKETS), np.int64)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             found, ends = ngrams(batch.column("text"))
             good = np.repeat(batch.column("good").to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
             totals[0] += np.bincount(found.ravel(), minlength=3 * BUCKETS)
@@ -91,7 +93,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text", neutral: int
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             found, ends = ngrams(batch.column("text"))
             weights = sums_by_text(model.value[found].sum(1), ends) / (np.diff(ends, prepend=0) + neutral)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(weights)], ["doc", "log_weight"])

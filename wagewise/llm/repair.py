@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import batched, islice
 from typing import BinaryIO
 from unicodedata import normalize
@@ -34,6 +34,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from wagewise.llm import files
 from wagewise.llm.shared import pieces, stored, words
@@ -56,14 +57,12 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, most: int = 100_000):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Parts need not be taken apart again.
-        self.of_parts = Tokenizer.from_file(path)
-        self.of_parts.normalizer = normalizers.Lowercase()
-        self.of_parts.pre_tokenizer = pre_tokenizers.Sequence(
+        self.tokenizer.normalizer = normalizers.Lowercase()
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -96,7 +95,7 @@ class WordEncoder:
         if marked:
             for k, word in enumerate(distinct):
                 if any(token in word for token in self.added):
-                    ids[k] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                    ids[k] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if not marked:
             self.words.update((distinct[k], ids[k]) for k in new[:room])
         return codes, ids, np.fromiter(map(len, ids), np.int64, len(ids)) // 4, ends
@@ -116,12 +115,17 @@ class WordEncoder:
         """Ids, as bytes, of each of ``parts``, of which a thousand are encoded as one text."""
         found: dict[str, bytes] = {}
         groups = list(batched(parts, 1_000))
-        encoded = self.of_parts.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
         for group, ids in zip(groups, (np.array(e.ids, "<u4") for e in encoded)):
             raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_part[ids]) + 4).tolist()
             found.update((part, raw[a:b]) for part, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
         return found
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """The tokenizer as it is, for the rare words that hold one of its added tokens."""
+        return Tokenizer.from_file(self.path)
+
     @property
     def size(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -150,7 +154,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         encoder = encoder_of(tokenizer)
-        parts = pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        parts = pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 3_000_000)
         return pa.array(np.concatenate([np.zeros(0, np.int64), *(encoder.count(p.column("text")) for p in parts)]))
 
     return count(text)

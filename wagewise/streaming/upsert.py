@@ -13,6 +13,10 @@ Step 2 reads the target and writes elsewhere, so the target is never read
 and overwritten by the same plan. If a job dies after staging, the retried
 batch (Structured Streaming replays the same batch id) reuses the complete
 staging folder instead of recomputing it from a half-replaced target.
+
+A batch only starts once the one before it is committed, so it first deletes
+what earlier batches of the same run have staged. Stages that a stopped run
+left behind stay: one for each restart.
 """
 
 from __future__ import annotations
@@ -25,18 +29,31 @@ from pyspark.sql import functions as F
 from wagewise.sources import fs
 
 
+def discard(spark: SparkSession, stages: list[str], batch_id: int) -> None:
+    """Delete the ``stages`` that this run made for batches before ``batch_id``, all of them committed."""
+    for stage in [s for s in stages if not s.endswith(f"/batch={batch_id}")]:
+        fs.delete(spark, stage)
+        stages.remove(stage)
+
+
 def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, staging_root: str,
                       batch_id: int, key: list[str], partition_col: str,
-                      resolve: Callable[[DataFrame], DataFrame]) -> None:
+                      resolve: Callable[[DataFrame], DataFrame], stages: list[str] | None = None) -> None:
     """Merge ``batch`` (already carrying ``partition_col``) into ``target``.
 
+    ``stages`` lists the staging folders that the caller's run has made;
+    without it none is deleted.
+
     ``resolve`` receives the union of the touched partitions' rows and the
     batch rows and returns the new content of those partitions.
     """
     stage = f"{staging_root.rstrip('/')}/batch={batch_id}"
     # Written last, so it alone tells that the stage is whole.
     marker = f"{stage}/_PARTITIONS"
+    stages = [] if stages is None else stages
+    discard(spark, stages, batch_id)
     if not fs.exists(spark, marker):
+        stages.append(stage)
         exists = has_partitions(spark, target, partition_col)
         parts_batch = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if exists:

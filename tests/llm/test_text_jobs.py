@@ -102,6 +102,42 @@ def test_limits_move_smoothly_with_the_size_of_a_source(spark):
     assert abs(found[199] - found[200]) < 0.1 * found[200]
 
 
+def quartiles(values: list[float]) -> tuple[float, float]:
+    return tuple(sorted(values)[max(0, math.ceil(q * len(values)) - 1)] for q in (0.25, 0.75))
+
+
+def test_limits_and_verdicts_equal_brute_force(spark):
+    rng = random.Random(12)
+    odd = lambda w: w + rng.choice(["", "", "", "$", "&&"])
+    # Made-up texts of one source, so that its quartiles are its language's too; the last ones are junk and copies.
+    texts = [" ".join(odd(w) for w in sentence(rng, rng.randint(20, 200)).split()) for _ in range(400)]
+    texts += [" ".join(w + "$|$|$" for w in sentence(rng, 60).split()) for _ in range(20)] + [texts[0]] * 500
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    judged = quality_rules.rate(docs, ["doc_id"]).select("doc.doc_id", "*").collect()
+    different = {tuple(r[c] for c in ("n_words", "n_symbols", "word_chars", "n_capitals", "n_doubled", "n_dup_lines", "n_lines")): r
+                 for r in judged if not r.base_failed}.values()
+    fine = {r.doc_id: not r.base_failed for r in judged}
+    for measure, (count, unit) in quality_rules.WATCHED.items():
+        low, high = quartiles([r[measure] for r in different])
+        middle = sorted(r[unit] for r in different)[math.ceil(len(different) / 2) - 1]
+        limit = high + 3 * (high - low) + 1 / middle
+        assert judged[0][f"{measure}_limit"] == pytest.approx(limit, rel=0.02), measure
+        for r in judged:
+            fine[r.doc_id] &= max(r[count] ** 0.5 - 1.5, 0) ** 2 / max(r[unit], 1) <= r[f"{measure}_limit"]
+    assert {r.doc_id: r.kept for r in judged} == fine
+    assert all(fine[i] for i in range(400)) and not any(fine[i] for i in range(400, 420))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_limits_keep_clean_texts_and_catch_junk(spark, size):
+    docs, labels = (spark.read.parquet(f"{data_dir(size)}/{name}.parquet") for name in ("documents", "labels"))
+    rows = (quality_rules.rate(docs, ["doc_id"]).select("doc.doc_id", "base_failed", "kept").where("NOT base_failed")
+            .join(labels, "doc_id").collect())
+    clean, junk = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(clean) >= 0.999 * len(clean) - 1 and sum(junk) <= 0.02 * len(junk)
+
+
 def level_targets(sizes: list[int], weights: list[int], epochs: int) -> list[float]:
     """Shares by weight; what a full source frees is shared again until none is above its bound."""
     target, left, still = [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))

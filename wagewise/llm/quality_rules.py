@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.shared import WHITE_SPACE, stored
 
-#: What the rules watch, each with the least distance from the upper quartile to its limit. Without it, a
-#: group of texts that are nearly all alike would reject the first one that differs a little.
+#: What the rules watch: each measure is a count for each word or line of a text.
 WATCHED = {
-    "symbols_per_word": 0.1,
-    "capitals_per_word": 1.0,
-    "doubled_word_share": 0.2,
-    "dup_line_share": 0.5,
-    "word_length": 1.5,
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "capitals_per_word": ("n_capitals", "n_words"),
+    "doubled_word_share": ("n_doubled", "n_words"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "word_length": ("word_chars", "n_words"),
 }
 
 
@@ -56,49 +55,66 @@ def measured(docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str
     covered = F.aggregate(F.transform("starts", lambda at, k: F.least(
         F.lit(window), F.coalesce(F.get("starts", k + 1) - at, F.lit(window)))), F.lit(0), lambda a, b: a + b)
     sized = repeated.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-    per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
     return sized.select(
         "doc", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
-        per_word("n_symbols").alias("symbols_per_word"), per_word("n_capitals").alias("capitals_per_word"),
-        per_word("n_doubled").alias("doubled_word_share"), per_word("word_chars").alias("word_length"),
-        (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_share"))
+        "n_capitals", "n_doubled", "n_lines",
+        *((F.col(count) / F.greatest(unit, F.lit(1))).alias(m) for m, (count, unit) in WATCHED.items()))
 
 
 def limits(rated: DataFrame, spread: float = 3.0, prior: int = 100, accuracy: int = 2048) -> DataFrame:
-    """Upper limit of each watched measure for each (lang, source).
+    """Upper limit of each watched measure for each (lang, source), set by the texts that pass the base rules.
 
     A limit is the upper quartile plus ``spread`` times the distance between
-    the quartiles, the usual fence for far outliers. Quartiles come from KLL
-    sketches; those of a language's sources merge into its own. A source's
+    the quartiles, the usual fence for far outliers, plus one occurrence in a
+    text of median length: most texts cannot show a smaller share. Quartiles
+    come from KLL sketches; those of a language's sources merge into its own. A source's
     quartiles are blended with its language's, which weigh as much as
     ``prior`` texts, so limits move smoothly from the language's to the
     source's own as texts come in. What a source lies above its language adds
     to the distance as in a mixture of both: otherwise sound sources that
     differ much from their language would be cut off until they are huge.
+    Texts of a source with equal counts, such as copies, count once; a page
+    copied a million times would else be all that is usual there.
     """
-    own = rated.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, accuracy).alias(m) for m in WATCHED))
+    counts = sorted({c for pair in WATCHED.values() for c in pair})
+    different = rated.where("NOT base_failed").select("lang", "source", *counts, *WATCHED).distinct()
+    sketched = [*WATCHED, *sorted({unit for _, unit in WATCHED.values()})]
+    own = different.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col(m).cast("double"), accuracy).alias(m) for m in sketched))
     own = stored(own, "sketches")
-    merged = own.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in WATCHED))
+    merged = own.groupBy(F.col("lang").alias("of")).agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in sketched))
     share = F.col("n") / (F.col("n") + prior)
+    blend = lambda source, language: share * source + (1 - share) * language
+    quantiles = lambda sketch, *ranks: [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in ranks]
 
     def limit(measure: str):
-        (low, high), (all_low, all_high) = (
-            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)] for sketch in (measure, f"all_{measure}"))
-        blend = lambda source, language: share * source + (1 - share) * language
+        (low, high), (all_low, all_high) = (quantiles(sketch, 0.25, 0.75) for sketch in (measure, f"all_{measure}"))
         distance = blend(high - low, all_high - all_low) + share * (1 - share) * F.greatest(high - all_high, F.lit(0.0))
-        return (blend(high, all_high) + F.greatest(spread * distance, F.lit(WATCHED[measure]))).alias(f"{measure}_limit")
+        unit = WATCHED[measure][1]
+        once = 1 / F.greatest(blend(*quantiles(unit, 0.5), *quantiles(f"all_{unit}", 0.5)), F.lit(1.0))
+        return (blend(high, all_high) + spread * distance + once).alias(f"{measure}_limit")
 
     return own.join(merged, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(limit(m) for m in WATCHED))
 
 
-def rate(docs: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
+def surely(measure: str, doubt: float) -> Column:
+    """What ``measure`` is at least, allowing for chance.
+
+    The square root of a count scatters by about a half whatever is counted,
+    so ``doubt`` = 1.5 allows for three standard deviations. One odd line in a
+    short text thus proves nothing, a hundred in a long one do.
+    """
+    count, unit = WATCHED[measure]
+    return F.pow(F.greatest(F.sqrt(count) - doubt, F.lit(0.0)), 2) / F.greatest(unit, F.lit(1))
+
+
+def rate(docs: DataFrame, keep: Sequence[str], doubt: float = 1.5, **columns: str) -> DataFrame:
     """Measures, limits and verdict (``kept``) for every row of ``docs``; ``doc`` holds the columns ``keep``.
 
     A text is kept if it passes the base rules (20 words or more, at most 30 %
-    of them in repeated passages) and no watched measure is above the limit of
+    of them in repeated passages) and no watched measure is surely above the limit of
     its language and source. NULL texts count as empty and fail the base
     rules; a NULL language or source is a group of its own.
     """
@@ -106,7 +122,7 @@ def rate(docs: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
     fences = stored(limits(rated), "limits")
     fine = F.lit(True)
     for measure in WATCHED:
-        fine &= F.col(measure) <= F.col(f"{measure}_limit")
+        fine &= surely(measure, doubt) <= F.col(f"{measure}_limit")
     return (rated.join(fences, rated.lang.eqNullSafe(fences.of_lang) & rated.source.eqNullSafe(fences.of_source), "left")
             .drop("of_lang", "of_source").withColumn("kept", ~F.col("base_failed") & fine))
 

@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -233,6 +234,22 @@ def test_resampling_separates_held_out_junk(spark):
     assert importance.keep_likely_good(docs, spark.createDataFrame([], labels.schema)).count() > 0
 
 
+def test_inclusion_rates_equal_brute_force_gumbel_draws(spark):
+    # Made-up texts of five kinds, each with fewer of the words that good text has.
+    kinds = [" ".join(["kan"] * k + ["lora"] * (12 - k) + ["miti", "rus"] * 4) for k in (12, 9, 6, 3, 0)]
+    docs = spark.createDataFrame([(i, kinds[i % 5]) for i in range(4_000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 400, 5)], "doc_id long, quality int")
+    judged = importance.resample(docs, labels, ["doc_id"], count=1_000, evidence=8.0).select("doc.doc_id", "*").collect()
+    weights = np.array([r.log_weight for r in sorted(judged, key=lambda r: r.doc_id)])
+    assert np.ptp(weights) > 0.5
+    draws, noise = np.zeros(5), np.random.default_rng(4)
+    for _ in range(100):
+        draws += np.bincount(np.argsort(weights + noise.gumbel(size=4_000))[-1_000:] % 5, minlength=5) / 80_000
+    kept = np.bincount([r.doc_id % 5 for r in judged if r.kept], minlength=5) / 800
+    assert round(kept.sum() * 800) == 1_000 and np.ptp(draws) > 0.1
+    assert np.abs(kept - draws).max() < 0.06
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_clean_texts_of_every_length_stay(spark, size):
     docs, labels = (spark.read.parquet(f"{data_dir(size)}/{name}.parquet") for name in ("documents", "labels"))

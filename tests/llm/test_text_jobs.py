@@ -107,6 +107,16 @@ def quartiles(values: list[float]) -> tuple[float, float]:
     return tuple(sorted(values)[max(0, math.ceil(q * len(values)) - 1)] for q in (0.25, 0.75))
 
 
+def test_one_word_of_many_capitals_proves_nothing(spark):
+    rng = random.Random(13)
+    texts = [sentence(rng, 40).capitalize() for _ in range(300)]
+    # Both are made up: a text that holds a long code, and one that shouts.
+    texts += [sentence(rng, 30) + " QZXWVKJHGFDSPLMNBTRC", sentence(rng, 30).upper()]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).select("doc_id").collect()} == set(range(301))
+
+
 def test_limits_and_verdicts_equal_brute_force(spark):
     rng = random.Random(12)
     odd = lambda w: w + rng.choice(["", "", "", "$", "&&"])
@@ -116,7 +126,7 @@ def test_limits_and_verdicts_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string, source string")
     judged = quality_rules.rate(docs, ["doc_id"]).select("doc.doc_id", "*").collect()
-    different = {tuple(r[c] for c in ("n_words", "n_symbols", "word_chars", "n_capitals", "n_doubled", "n_dup_lines", "n_lines")): r
+    different = {tuple(r[c] for c in ("n_words", "n_symbols", "word_chars", "n_capital_words", "n_doubled", "n_dup_lines", "n_lines")): r
                  for r in judged if not r.base_failed}.values()
     fine = {r.doc_id: not r.base_failed for r in judged}
     for measure, (count, unit) in quality_rules.WATCHED.items():

@@ -12,7 +12,7 @@ from wagewise.llm.shared import WHITE_SPACE, stored
 #: What the rules watch: each measure is a count for each word or line of a text.
 WATCHED = {
     "symbols_per_word": ("n_symbols", "n_words"),
-    "capitals_per_word": ("n_capitals", "n_words"),
+    "capital_word_share": ("n_capital_words", "n_words"),
     "doubled_word_share": ("n_doubled", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "word_length": ("word_chars", "n_words"),
@@ -36,13 +36,13 @@ def measured(docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str
     counted = split.select(
         "doc", "lang", "source", "words", F.size("words").alias("n_words"), lines.alias("lines"),
         (F.length("text") - without(WHITE_SPACE)).alias("word_chars"), without("#*$%&|<>").alias("n_symbols"),
-        without("ABCDEFGHIJKLMNOPQRSTUVWXYZ!").alias("n_capitals"),
+        F.size(F.filter("words", lambda w: w != F.lower(w))).alias("n_capital_words"),
         F.when(F.size("words") >= window,
                F.transform(F.sequence(F.lit(1), F.size("words") - window + 1),
                            lambda i: F.xxhash64(F.slice("words", i, window)))).alias("passages"))
     again = F.size("passages") > F.size(F.array_distinct("passages"))
     sorted_passages = counted.select(
-        "doc", "lang", "source", *(F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_capitals")),
+        "doc", "lang", "source", *(F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_capital_words")),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
         F.size(F.filter("words", lambda w, i: (i > 0) & (w == F.get("words", i - 1)))).alias("n_doubled"),
@@ -58,7 +58,7 @@ def measured(docs: DataFrame, keep: Sequence[str], text: str = "text", lang: str
     return sized.select(
         "doc", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
-        "n_capitals", "n_doubled", "n_lines",
+        "n_capital_words", "n_doubled", "n_lines",
         *((F.col(count) / F.greatest(unit, F.lit(1))).alias(m) for m, (count, unit) in WATCHED.items()))
 
 

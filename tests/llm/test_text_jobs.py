@@ -354,6 +354,18 @@ def test_near_pairs_find_every_close_fingerprint(spark):
                              if (a ^ b).bit_count() <= distance)
 
 
+def test_near_pairs_are_not_broadcast(spark, tmp_path):
+    # 20 KB of fingerprints unfold to 64 index rows each; a broadcast would gather these at the driver.
+    spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_are_joined_without_broadcast(spark, docs):
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, k) for k in range(200, 260)] + [(5, 5), (3, 2), (2, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -4,6 +4,10 @@ With ``d`` differing bits allowed, a fingerprint is cut into ``d // 2 + 1``
 segments, so two linked fingerprints have a segment in which at most one bit
 differs. Each segment is indexed once for every bit left open; equal index
 entries are joined and the whole fingerprints compared.
+
+Both sides of every join grow with the documents, and files of fingerprints are
+small next to the rows they unfold to. So all joins are merge joins: Spark would
+take them for small enough to broadcast, and gather them at the driver.
 """
 
 from __future__ import annotations
@@ -69,7 +73,7 @@ def near_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
         for earlier in masks[:i]:
             here &= F.bit_count(differ.bitwiseAND(signed(earlier))) > 1
         first |= here
-    return (a.join(b, (F.col("a.open") == F.col("b.open")) & (F.col("a.rest") == F.col("b.rest"))
+    return (a.join(b.hint("merge"), (F.col("a.open") == F.col("b.open")) & (F.col("a.rest") == F.col("b.rest"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.bit_count(differ) <= distance) & first)
             .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
 
@@ -78,11 +82,11 @@ def least_of_groups(rows: DataFrame, distance: int = 3) -> DataFrame:
     """(fingerprint, least): the smallest ``id`` in the group of each fingerprint of ``rows`` (id, fingerprint)."""
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct-fingerprints")
     groups = components(near_pairs(prints.select("fingerprint"), distance))
-    grouped = stored(prints.join(groups, prints.fingerprint == groups.node, "left")
+    grouped = stored(prints.join(groups.hint("merge"), prints.fingerprint == groups.node, "left")
                      .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")), "groups")
     # Summed up ahead and joined back: a window would gather a large group in one task.
     least = stored(grouped.groupBy("group").agg(F.min("least").alias("least")), "group-ids")
-    return grouped.drop("least").join(least, "group").select("fingerprint", "least")
+    return grouped.drop("least").join(least.hint("merge"), "group").select("fingerprint", "least")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 3,
@@ -97,7 +101,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     group's ``component_id``, which is NULL if no row of the group has an id.
     """
     rows = stored(fingerprints(docs, F.col(id_column).cast("long"), text, shingle), "fingerprints")
-    return (rows.join(least_of_groups(rows, distance), "fingerprint")
+    return (rows.join(least_of_groups(rows, distance).hint("merge"), "fingerprint")
             .select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.col("least").alias("component_id")))
 

@@ -25,11 +25,12 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hangs its larger
     neighbours, then its smaller ones, on the smallest node it knows. The
     links shrink to one star for each component in a few rounds, whatever a
-    component's size, and never leave the cluster.
+    component's size, and never leave the cluster. Joins are merge joins: a
+    broadcast would gather the links at the driver.
     """
     def hang(pairs: DataFrame) -> DataFrame:
         low = pairs.groupBy("node").agg(F.min("other").alias("low"))
-        return pairs.join(low, "node")
+        return pairs.join(low.hint("merge"), "node")
 
     stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
                    .distinct(), "links")

@@ -366,6 +366,11 @@ def test_near_duplicates_are_joined_without_broadcast(spark, docs):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_kept_rows_are_joined_without_broadcast(spark, docs):
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, k) for k in range(200, 260)] + [(5, 5), (3, 2), (2, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -122,4 +122,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     # Keys of exactly the same type let the join use the partitions of the step before it; texts move once.
     keyed = keyed.select("doc", F.col("row_key").cast(keep.schema["row_key"].dataType).alias("row_key"))
     # Equal rows shrink to one ahead of the join, so that many copies never meet in one task.
-    return keyed.dropDuplicates(["row_key"]).join(keep, "row_key", "left_semi").select("doc.*")
+    return keyed.dropDuplicates(["row_key"]).join(keep.hint("merge"), "row_key", "left_semi").select("doc.*")

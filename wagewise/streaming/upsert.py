@@ -73,8 +73,10 @@ def upsert_partitions(spark: SparkSession, batch: DataFrame, target: str, stagin
             rows = old.unionByName(batch.select(*old.columns))
         else:
             parts = parts_batch
-            rows = batch
-        merged = resolve(rows).sortWithinPartitions(partition_col, *key)
+            # A stream's own session runs without adaptive execution; ``spark`` has it.
+            rows = spark.createDataFrame([], batch.schema).unionByName(batch)
+        # Dealt by partition first: else every task would write a file to every partition.
+        merged = resolve(rows).hint("rebalance", partition_col).sortWithinPartitions(partition_col, *key)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(partition_col).parquet(stage))
         fs.write_text(spark, marker, "\n".join(_folder_value(p) for p in parts))

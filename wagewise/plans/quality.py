@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wagewise.functions import canonical_text, direction, month_start
+from wagewise.operators.dealing import deal
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -214,19 +215,19 @@ def duplicate_key_report(tables) -> DataFrame:
     Rows are dealt by key once; there they are collapsed to distinct rows with
     their multiplicity and then counted per key, without a second shuffle.
     """
-    specs = [("account_master", tables.account_master, [F.col("account_number")]),
-             ("txn_base", tables.txn_base, [F.col("txn_id")]),
-             ("loan_facts", tables.loan_facts, [F.col("loan_id")]),
-             ("balance_summary", tables.balance_summary, [F.col("account_number"), F.col("tran_date")])]
+    specs = [("account_master", tables.account_master, ["account_number"]), ("txn_base", tables.txn_base, ["txn_id"]),
+             ("loan_facts", tables.loan_facts, ["loan_id"]),
+             ("balance_summary", tables.balance_summary, ["account_number", "tran_date"])]
     parts = []
-    for name, df, key_cols in specs:
+    for name, df, keys in specs:
+        key_cols = [F.col(c) for c in keys]
         if len(key_cols) == 1:
             key = key_cols[0].cast("string")
         else:
             key = F.concat(key_cols[0].cast("string"), F.lit("|"), F.date_format(key_cols[1], "yyyy-MM-dd"))
         present = reduce(lambda a, b: a & b, [c.isNotNull() for c in key_cols])
-        distinct_rows = (df.where(present).repartition(*key_cols).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
-        parts.append(distinct_rows.groupBy(*key_cols)
+        distinct_rows = (deal(df.where(present), keys, df.count()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(distinct_rows.groupBy(*keys)
                      .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
                      .where(F.col("rows") >= 2).withColumn("key_value", key)
                      .select(F.lit(name).alias("table_name"), "key_value", "rows", "versions",

@@ -1,9 +1,10 @@
-"""Work that is spread over more tasks as tables grow."""
+"""Work that is spread over more tasks as tables grow, and moves no repeated rows."""
 
 from types import SimpleNamespace
 
+from wagewise.config import monthly_runs
 from wagewise.operators.dealing import deal
-from wagewise.plans import quality
+from wagewise.plans import quality, rescoring
 
 
 def test_tasks_grow_with_the_rows(spark):
@@ -11,6 +12,14 @@ def test_tasks_grow_with_the_rows(spark):
     assert [deal(ids, ["id"], rows, each=50).rdd.getNumPartitions() for rows in (10, 100, 1000)] == [1, 3, 21]
 
 
+def test_rows_repeated_for_runs_are_not_moved(spark, capsys):
+    credits = spark.createDataFrame([], "txn_id long, account_number long, tran_date date, amount decimal(18,2)").union(
+        spark.sql("SELECT 1L, 7L, DATE'2024-01-05', 5.00BD"))
+    rescoring.salaries_by_run(credits, monthly_runs(12)).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(account_number" in plan and "hashpartitioning(run_seq" not in plan
+
+
 def test_duplicate_keys_are_found_in_tasks_of_bounded_size(spark, capsys):
     table = lambda columns: spark.sql(f"SELECT {columns} FROM range(450000)")
     tables = SimpleNamespace(account_master=table("id AS account_number"), txn_base=table("id DIV 2 AS txn_id"),

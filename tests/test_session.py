@@ -22,7 +22,7 @@ def test_shuffles_of_larger_tables_have_more_tasks(spark):
 
 
 @pytest.mark.parametrize("job, plans, step", [
-    (jobs.payroll_employer_match, payroll, "match_payroll_orders")])
+    (jobs.payroll_employer_match, payroll, "match_payroll_orders"), (jobs.balance_at_salary, payroll, "balance_at_salary")])
 def test_salary_jobs_bound_the_share_of_a_task(spark, sf0001, monkeypatch, job, plans, step):
     shares = []
 

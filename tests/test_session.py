@@ -3,7 +3,7 @@
 import pytest
 
 from wagewise import jobs
-from wagewise.plans import payroll
+from wagewise.plans import payroll, rescoring
 from wagewise.session import job_dir, session_for, shared_dir
 
 
@@ -22,7 +22,8 @@ def test_shuffles_of_larger_tables_have_more_tasks(spark):
 
 
 @pytest.mark.parametrize("job, plans, step", [
-    (jobs.payroll_employer_match, payroll, "match_payroll_orders"), (jobs.balance_at_salary, payroll, "balance_at_salary")])
+    (jobs.payroll_employer_match, payroll, "match_payroll_orders"), (jobs.balance_at_salary, payroll, "balance_at_salary"),
+    (jobs.salary_detection_backtest, rescoring, "detection_backtest")])
 def test_salary_jobs_bound_the_share_of_a_task(spark, sf0001, monkeypatch, job, plans, step):
     shares = []
 

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -413,3 +414,11 @@ def test_language_model_learns_what_follows(spark):
     scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out")
     gain, tokens = scored.agg(F.sum(F.col("score") - F.col("base_score")), F.sum("n_tokens")).first()
     assert gain / tokens > 0.15
+
+
+def test_weighing_hands_each_text_to_python_once(spark, capsys):
+    docs = spark.sql("SELECT 1L AS doc_id, 'some words' AS text")
+    weighed = importance.weigh(docs, np.zeros(3 * importance.BUCKETS))
+    weighed.explain()
+    assert re.search(r"score\(doc#\d+\)", capsys.readouterr().out)
+    assert weighed.select("doc.text", "log_weight").collect() == [("some words", 0.0)]

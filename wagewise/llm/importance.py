@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,12 +94,15 @@ def weigh(docs: DataFrame, ratios: np.ndarray, text: str = "text", neutral: int
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", PIECE):
+        # The text is taken from the struct. A column of its own would have tasks hold it twice.
+        with_text = (pa.RecordBatch.from_arrays([b.column("doc"), pc.struct_field(b.column("doc"), text)], ["doc", "text"])
+                     for b in batches)
+        for batch in pieces(with_text, "text", PIECE):
             found, ends = ngrams(batch.column("text"))
             weights = sums_by_text(model.value[found].sum(1), ends) / (np.diff(ends, prepend=0) + neutral)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(weights)], ["doc", "log_weight"])
 
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[text].alias("text"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     return rows.mapInArrow(score, rows.select("doc", F.lit(0.0).alias("log_weight")).schema)
 
 

@@ -59,24 +59,29 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int
     """Upsert ``batch`` by ``key``: of all rows of a key, stored or new, the greatest by ``order`` stays (NULL lowest).
 
     ``order`` lists all other columns. ``partition`` is the name and value of the
-    column that the table is partitioned by. Only keys that come again are
-    compared with stored rows; those are looked up by the key column alone.
+    column that the table is partitioned by. Stored rows are looked up by the key
+    column alone, and only those whose key comes again are read whole.
     """
     # A stream's own session runs without adaptive execution; ``spark`` has it.
     rows = _empty(spark, batch.schema).unionByName(batch)
     counted = rows.groupBy(key).count()
     known = added(spark, table, batch.schema).where(F.col("batch") < batch_id).select(key)
-    again = counted.where("count > 1").select(key).union(counted.select(key).join(known, key, "left_semi")).persist()
-    # Counted first, so that its size is known and a short list is sent to the rows instead of the rows to it.
+    # Few keys of a batch are stored already. Counted first, so that their size is known and they are sent to
+    # the stored rows instead of the rows to them. Keys that only repeat within the batch would make the list long.
+    met = counted.select(key).join(known, key, "left_semi").persist()
+    met.count()
+    again = counted.where("count > 1").select(key).union(met).persist()
     again.count()
-    stored = current(spark, table, batch.schema, key, batch_id, again).withColumnRenamed("batch", "stored_in").persist()
+    stored = current(spark, table, batch.schema, key, batch_id, met).withColumnRenamed("batch", "stored_in").persist()
     rivals = rows.join(again, key, "left_semi").withColumn("stored_in", F.lit(None).cast("int")).unionByName(stored)
     # Of equal rows the stored one stays.
     winners = latest_per_key(rivals, [key], [*order, "stored_in"]).where("stored_in IS NULL").drop("stored_in").persist()
     name, value = partition
     fresh = rows.join(again, key, "left_anti").withColumn(name, value)
+    # Writing to the table makes Spark forget what was persisted of it, so this is settled before.
+    beaten = stored.join(winners, key, "left_semi").localCheckpoint()
     (fresh.unionByName(winners.withColumn(name, value).repartition(name)).withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(name, "batch").parquet(table))
-    stored.join(winners, key, "left_semi").write.mode("overwrite").parquet(f"{table}_replaced/batch={batch_id}")
-    for frame in (winners, stored, again):
+    beaten.write.mode("overwrite").parquet(f"{table}_replaced/batch={batch_id}")
+    for frame in (winners, stored, again, met):
         frame.unpersist()
